@@ -29,6 +29,9 @@ def _fits_without_check(source: T.DataType, target: T.DataType) -> bool:
     """True when every value of ``source`` is exactly representable in ``target``."""
     if type(source) is type(target):
         return True
+    if isinstance(target, T.TimestampType) and isinstance(source, (T.TimestampNTZType, T.DateType)):
+        # Wall-clock times are read in the session time zone (UTC for the jobs).
+        return True
     s, t = _INTEGRAL_ORDER.get(type(source)), _INTEGRAL_ORDER.get(type(target))
     return s is not None and t is not None and s <= t
 
