@@ -204,13 +204,16 @@ REPLAY_LOG = T.StructType(
 )
 
 
-def replay_daily_refreshes(
+def replay_daily_refreshes_stepwise(
     spark: SparkSession,
     submissions: DataFrame,
     table: ParquetTable,
     work_root: str,
 ) -> DataFrame:
-    """Replay the leaderboard refresh once per calendar day (UTC) and log how the table evolved.
+    """Replay the leaderboard refresh day by day, writing the table after every day.
+
+    The literal procedure, for small inputs and as a cross-check of
+    :func:`replay_daily_refreshes`, which computes the same log in one pass.
 
     ``submissions`` carries ``submittedAt``. For each day from the earliest
     to the latest attempt, days without attempts included, the leaderboard of
