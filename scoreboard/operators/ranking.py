@@ -31,6 +31,8 @@ from scoreboard.session import materialize, shuffle_partitions
 # Largest ranked histogram (rows of group keys, score and rank) that is
 # broadcast to every executor; about 24 MB at three long columns.
 BROADCAST_ROWS = 1_000_000
+# Largest histogram ranked by one window in one task; larger ones are sliced.
+SINGLE_TASK_ROWS = 200_000
 
 
 def _null_safe_on(left: str, right: str, columns: Sequence[str]) -> Column:
@@ -98,10 +100,33 @@ def rank_histogram(
     )
 
 
+def rank_small_histogram(
+    hist: DataFrame, score: str, count: str, partition_by: Sequence[str] = (), name: str = "rank"
+) -> DataFrame:
+    """:func:`rank_histogram` for a histogram whose row count is known to be small.
+
+    One running sum per group over distinct scores; without groups the window
+    runs in one task, which the caller bounds by counting the rows first.
+    """
+    groups = list(partition_by)
+    above = (Window.partitionBy(*groups) if groups else Window).orderBy(F.col(score).desc_nulls_last())
+    higher = F.coalesce(F.sum(count).over(above.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return hist.withColumn(name, (F.lit(1) + higher).cast(T.LongType()))
+
+
+def _ranked_histogram(members: DataFrame, score: str, groups: list[str]) -> tuple[DataFrame, int]:
+    """Histogram of ``members`` with ranks, written once, and its row count."""
+    hist = materialize(members.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("users")))
+    rows = hist.count()
+    if rows <= SINGLE_TASK_ROWS:
+        return rank_small_histogram(hist, score, "users", groups), rows
+    return materialize(rank_histogram(hist, score, "users", groups)), rows
+
+
 def score_histogram(df: DataFrame, score: str = "score", partition_by: Sequence[str] = ()) -> DataFrame:
     """Number of members per distinct (group, score) with the rank that score earns."""
-    hist = df.groupBy(*partition_by, score).agg(F.count(F.lit(1)).alias("users"))
-    return rank_histogram(hist, score, "users", partition_by)
+    ranked, _ = _ranked_histogram(df, score, list(partition_by))
+    return ranked
 
 
 def competition_rank(
@@ -118,8 +143,9 @@ def competition_rank(
     """
     groups = list(partition_by)
     members = materialize(df.drop(name) if name in df.columns else df)
-    ranked = materialize(score_histogram(members, score, groups).drop("users"))
-    side = F.broadcast(ranked) if ranked.count() <= BROADCAST_ROWS else ranked
+    ranked, rows = _ranked_histogram(members, score, groups)
+    ranked = ranked.drop("users")
+    side = F.broadcast(ranked) if rows <= BROADCAST_ROWS else ranked
     joined = members.alias("m").join(side.alias("r"), _null_safe_on("m", "r", [*groups, score]), "inner")
     return joined.select(*[F.col(f"m.{c}") for c in members.columns], F.col(f"r.{name}"))
 

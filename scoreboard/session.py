@@ -11,6 +11,7 @@ forces a recomputation from the raw submissions.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,14 +77,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, write it to the checkpoint folder and cut its lineage.
+    """Compute ``df`` once, write it as Parquet in the checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan, so
     that each branch reads the written copy instead of recomputing it, and a
-    lost executor recomputes from the copy.
+    lost executor recomputes from the copy, never from the raw input. A
+    written table (unlike ``checkpoint()``, which computes its input a second
+    time to save it) costs one pass, and its file sizes give the planner
+    real statistics for later join decisions. Each call writes a new folder
+    under ``<checkpoint folder>/scoreboard-tmp``; the folders may be removed
+    once the session's jobs are done.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/scoreboard-tmp/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -97,3 +97,15 @@ def test_literal_minus_one_exam_stays_a_group(spark):
     )
     shown = best.best_scores(submissions)
     assert rows(shown, "examId", "maxScore") == Counter([(-1, 5), (-1, 7)])
+
+
+def test_sliced_and_single_task_ranks_agree(spark, monkeypatch):
+    df = spark.range(0, 3000).select(
+        F.col("id").alias("userId"), ((F.col("id") * 31) % 401 - 50).alias("score"), (F.col("id") % 4).alias("g")
+    )
+    small = rows(ranking.competition_rank(df, "score", partition_by=["g"]))
+    flat_small = rows(ranking.competition_rank(df, "score"))
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
+    assert rows(ranking.competition_rank(df, "score", partition_by=["g"])) == small
+    assert rows(ranking.competition_rank(df, "score")) == flat_small
