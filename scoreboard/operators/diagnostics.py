@@ -101,17 +101,30 @@ def user_progress(scores: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def unlisted_scores(scores: DataFrame, course_problems: DataFrame) -> DataFrame:
-    """Best-score rows that no active listing offers (same problem and course)."""
+    """Best-score rows that no active listing offers (same problem and course).
+
+    The pairs are decided on distinct (problem, course) values first; the
+    best scores then only meet the (measured, usually small) set of unlisted
+    pairs, so a problem holding a third of all rows is never shuffled to one
+    task.
+    """
     listed = (
         course_problems.where(active_flag(course_problems, "isActive")).select("problemId", "courseId").distinct()
     )
-    return scores.join(listed, ["problemId", "courseId"], "left_anti").select(*scores.columns)
+    pairs = scores.select("problemId", "courseId").distinct()
+    unlisted = bounded_broadcast(pairs.join(listed, ["problemId", "courseId"], "left_anti"))
+    return scores.join(unlisted, ["problemId", "courseId"], "left_semi").select(*scores.columns)
 
 
 def orphan_problem_scores(scores: DataFrame, problems: DataFrame) -> DataFrame:
-    """Best-score rows whose problem is missing from the catalogue."""
+    """Best-score rows whose problem is missing from the catalogue.
+
+    Decided on distinct problem ids first, like :func:`unlisted_scores`.
+    """
     known = problems.select("problemId").distinct()
-    return scores.join(known, "problemId", "left_anti").select(*scores.columns)
+    tried = scores.select("problemId").distinct()
+    orphans = bounded_broadcast(tried.join(known, "problemId", "left_anti"))
+    return scores.join(orphans, "problemId", "left_semi").select(*scores.columns)
 
 
 def over_full_marks(scores: DataFrame, problems: DataFrame) -> DataFrame:

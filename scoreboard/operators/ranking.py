@@ -174,10 +174,33 @@ def order_by_score(df: DataFrame, score: str = "score", key: str = "userId") ->
 
 
 def leaderboard_top(board: DataFrame, k: int = 100) -> DataFrame:
-    """Every row ranked ``k`` or better, ties at the border included, sorted."""
+    """Every row of a ranked board ranked ``k`` or better, ties at the border included, sorted."""
     return order_by_score(board.where(F.col("rank") <= F.lit(k)))
 
 
+def top_of_leaderboard(scores: DataFrame, k: int = 100) -> DataFrame:
+    """userId, score, rank for every user ranked ``k`` or better, sorted for display.
+
+    Ranks come from the histogram of all totals; only users at or above the
+    lowest total that still ranks ``k`` or better are joined with it, so the
+    join touches about ``k`` users (plus ties) instead of all of them. The
+    ranked scores kept have at most ``k`` rows, a proven broadcast bound.
+    """
+    totals = materialize(project_output(total_scores(scores), [("userId", "userId"), ("totalScore", "score")]))
+    ranked, _ = _ranked_histogram(totals, "score", [])
+    best_ranks = materialize(ranked.where(F.col("rank") <= F.lit(k)).select("score", "rank"))
+    cutoff = best_ranks.agg(F.min("score")).first()[0]
+    if cutoff is None:
+        return totals.select("userId", "score", F.lit(None).cast(T.LongType()).alias("rank")).limit(0)
+    top = totals.where(F.col("score") >= F.lit(cutoff))
+    joined = top.join(F.broadcast(best_ranks), "score", "inner")
+    return order_by_score(
+        joined.select(
+            F.coalesce(F.col("userId"), F.lit(0).cast(T.LongType())).alias("userId"), "score", "rank"
+        )
+    )
+
+
 def course_leaderboard(scores: DataFrame) -> DataFrame:
     """courseId, userId, score, rank: practice totals and ranks within each course."""
     totals = (

@@ -225,7 +225,7 @@ LEADERBOARD_TOP_K_SQL = f"SELECT * FROM ({LEADERBOARD_SQL}) l WHERE rank <= {TOP
 
 def leaderboard_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every user ranked 100 or better, ties at the border included, sorted."""
-    return ranking.leaderboard_top(leaderboard(spark, source_dir), TOP_K)
+    return ranking.top_of_leaderboard(best.best_scores(SourceTables(spark, source_dir).submissions()), TOP_K)
 
 
 QUANTILE_LEVELS = (0.5, 0.9, 0.99)
