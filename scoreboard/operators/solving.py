@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.functions.columns import active_flag
+from scoreboard.session import materialize
 
 PAIR = ("problemId", "courseId")
 
@@ -102,8 +103,14 @@ def attach_listing(counts: DataFrame, course_problems: DataFrame) -> DataFrame:
 
 
 def pair_counts(scores: DataFrame, problems: DataFrame) -> DataFrame:
-    """problemId, courseId, submittedUser, finishedUser for every pair among best scores."""
-    profile = score_profile(scores)
+    """problemId, courseId, submittedUser, finishedUser for every pair among best scores.
+
+    The profile feeds both counts. Spark would compute it twice (the finish
+    branch gets extra inferred filters, so the two plans differ), so it is
+    written once; it has one row per (problem, course, score), far fewer
+    than the best scores.
+    """
+    profile = materialize(score_profile(scores))
     return combine_counts(submitted_from_profile(profile), finished_from_profile(profile, problems))
 
 

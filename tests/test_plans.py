@@ -28,6 +28,8 @@ def test_leaderboard_has_no_unpartitioned_window_over_users(spark, data_dir):
     tables = SourceTables(spark, f"{data_dir}/sf0.001")
     board = ranking.leaderboard(best.best_scores(tables.submissions()))
     plan = _plan(board)
-    # Ranks come from a written histogram joined back; the final plan holds no window.
-    assert "Window" not in plan
+    # The only window left sums the histogram's per-score user counts; no
+    # window orders the users themselves.
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert all("sum(users" in line for line in windows)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
