@@ -221,3 +221,49 @@ def rank_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 def exam_rows(scores: DataFrame) -> DataFrame:
     """Best-score rows made in an exam."""
     return exam_only(scores)
+
+
+def solve_stats_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per listing: stored and fresh counts, for listings in either table.
+
+    courseProblemId, old_submitted, old_finished, new_submitted, new_finished;
+    the old pair is NULL for a listing the table lacks, the new pair NULL for
+    a listing a keyed refresh would leave as it is.
+    """
+    old = stored.select(
+        "courseProblemId", F.col("submittedUser").alias("old_submitted"), F.col("finishedUser").alias("old_finished")
+    )
+    new = fresh.select(
+        F.col("courseProblemId").alias("_id"),
+        F.col("submittedUser").alias("new_submitted"),
+        F.col("finishedUser").alias("new_finished"),
+    )
+    both = old.join(new, old["courseProblemId"].eqNullSafe(new["_id"]), "full_outer")
+    return both.select(
+        F.coalesce(F.col("courseProblemId"), F.col("_id")).alias("courseProblemId"),
+        "old_submitted",
+        "old_finished",
+        "new_submitted",
+        "new_finished",
+    )
+
+
+def rejudged_attempts(submissions: DataFrame) -> DataFrame:
+    """Attempt ids stored more than once with different scores (a rejudge).
+
+    submitId, copies, low_score, high_score, ungraded_copies. Best scores keep
+    the highest score ever seen, so a rejudge that lowered a score does not
+    lower the best score.
+    """
+    per_id = submissions.groupBy("submitId").agg(
+        F.count(F.lit(1)).cast(_LONG).alias("copies"),
+        F.min("resultScore").alias("low_score"),
+        F.max("resultScore").alias("high_score"),
+        F.count("resultScore").alias("_graded"),
+    )
+    changed = (F.col("low_score") != F.col("high_score")) | (
+        (F.col("_graded") > 0) & (F.col("_graded") < F.col("copies"))
+    )
+    return per_id.where(changed).select(
+        "submitId", "copies", "low_score", "high_score", (F.col("copies") - F.col("_graded")).cast(_LONG).alias("ungraded_copies")
+    )

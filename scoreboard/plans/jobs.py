@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from scoreboard import schemas
 from scoreboard.operators import best, diagnostics, ranking, row_ids, solving
 from scoreboard.operators.merge import upsert
+from scoreboard.session import temporary_results
 from scoreboard.sources.jdbc import JdbcTarget
 from scoreboard.sources.readers import SourceTables
 from scoreboard.sources.tables import ParquetTable
@@ -45,12 +46,16 @@ class ResultTables:
     rankingtable: ParquetTable
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "ResultTables":
-        """Tables named after their contents inside ``root``."""
+    def under(cls, spark: SparkSession, root: str, keep_written: int | None = None) -> "ResultTables":
+        """Tables named after their contents inside ``root``.
+
+        ``keep_written`` bounds how many versions written in this run each
+        table keeps (see :class:`ParquetTable`); long-running refreshes use 2.
+        """
         return cls(
-            ParquetTable(spark, f"{root}/userproblemscore", schemas.USER_PROBLEM_SCORE),
-            ParquetTable(spark, f"{root}/problemsolvingresult", schemas.PROBLEM_SOLVING_RESULT),
-            ParquetTable(spark, f"{root}/rankingtable", schemas.RANKING_TABLE),
+            ParquetTable(spark, f"{root}/userproblemscore", schemas.USER_PROBLEM_SCORE, keep_written),
+            ParquetTable(spark, f"{root}/problemsolvingresult", schemas.PROBLEM_SOLVING_RESULT, keep_written),
+            ParquetTable(spark, f"{root}/rankingtable", schemas.RANKING_TABLE, keep_written),
         )
 
     def items(self) -> list[tuple[str, ParquetTable]]:
@@ -87,7 +92,8 @@ def seed_best_scores(spark: SparkSession, submissions: DataFrame, target: Parque
     The new content becomes current only once written, so a failed run
     leaves the previous content in place. Returns the table read back.
     """
-    target.replace(numbered_best_scores(submissions))
+    with temporary_results(spark):
+        target.replace(numbered_best_scores(submissions))
     return target.read()
 
 
@@ -99,7 +105,8 @@ def refresh_solve_stats(
     Listings and full marks are read afresh on every call. Running it twice
     gives the same table as running it once.
     """
-    target.upsert(solving.solve_stats(scores, problems, course_problems), SOLVE_STATS_KEYS)
+    with temporary_results(scores.sparkSession):
+        target.upsert(solving.solve_stats(scores, problems, course_problems), SOLVE_STATS_KEYS)
     return target.read()
 
 
@@ -108,7 +115,8 @@ def refresh_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
 
     Users without practice scores keep their stored rows, ranks included.
     """
-    target.upsert(ranking.leaderboard(scores), RANKING_KEYS)
+    with temporary_results(scores.sparkSession):
+        target.upsert(ranking.leaderboard(scores), RANKING_KEYS)
     return target.read()
 
 

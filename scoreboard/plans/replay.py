@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from scoreboard import schemas
 from scoreboard.functions.columns import shown_id
 from scoreboard.operators.ranking import rank_histogram
-from scoreboard.session import materialize
+from scoreboard.session import materialize, temporary_results
 from scoreboard.sources.tables import ParquetTable
 
 _LONG = T.LongType()
@@ -193,7 +193,8 @@ def replay_daily_refreshes(
 
     table.create_if_absent()
     before = table.current_version()
-    log, final = replay_log(spark, submissions, table.read(before))
-    log_table.replace(log)
-    table.write_version(upsert(table.read(before), final, ["userId"]))
+    with temporary_results(spark):
+        log, final = replay_log(spark, submissions, table.read(before))
+        log_table.replace(log)
+        table.write_version(upsert(table.read(before), final, ["userId"]))
     return log_table.read().orderBy("day")

@@ -500,3 +500,30 @@ def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """submitId, reason for attempts attributed only by default values."""
     tables = SourceTables(spark, source_dir)
     return diagnostics.quarantine_report(tables.submissions(), tables.problems())
+
+
+SOLVE_STATS_CHANGES_SQL = f"""
+SELECT COALESCE(o.courseProblemId, n.courseProblemId) AS courseProblemId,
+       o.submittedUser AS old_submitted, o.finishedUser AS old_finished,
+       n.submittedUser AS new_submitted, n.finishedUser AS new_finished
+FROM prior_solve_stats o FULL OUTER JOIN ({SOLVE_STATS_SQL}) n ON o.courseProblemId = n.courseProblemId
+"""
+
+
+def solve_stats_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored versus fresh attempt and finish counts per listing."""
+    tables = SourceTables(spark, source_dir)
+    return diagnostics.solve_stats_changes(solve_stats(spark, source_dir), tables.prior_solve_stats())
+
+
+REJUDGED_ATTEMPTS_SQL = """
+SELECT submitId, CAST(COUNT(*) AS BIGINT) AS copies, MIN(resultScore) AS low_score, MAX(resultScore) AS high_score,
+       CAST(COUNT(*) - COUNT(resultScore) AS BIGINT) AS ungraded_copies
+FROM submissions GROUP BY submitId
+HAVING MIN(resultScore) <> MAX(resultScore) OR (COUNT(resultScore) > 0 AND COUNT(resultScore) < COUNT(*))
+"""
+
+
+def rejudged_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempt ids stored more than once with different scores."""
+    return diagnostics.rejudged_attempts(SourceTables(spark, source_dir).submissions())

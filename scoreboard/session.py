@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_SCOPES: list[list[str]] = []
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession):
+    """Remove, on exit, the intermediate folders :func:`materialize` wrote inside the block.
+
+    For jobs that finish by writing their result (a refresh, a stream batch):
+    once the result is written nothing reads the intermediates again. Only
+    folders written inside the block, in this process, are removed.
+    """
+    written: list[str] = []
+    _SCOPES.append(written)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(written)
+        for path in written:
+            _delete(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it as Parquet in the checkpoint folder and read it back.
 
@@ -85,12 +113,15 @@ def materialize(df: DataFrame) -> DataFrame:
     written table (unlike ``checkpoint()``, which computes its input a second
     time to save it) costs one pass, and its file sizes give the planner
     real statistics for later join decisions. Each call writes a new folder
-    under ``<checkpoint folder>/scoreboard-tmp``; the folders may be removed
-    once the session's jobs are done.
+    under ``<checkpoint folder>/scoreboard-tmp``; inside
+    :func:`temporary_results` it is removed when the block ends, otherwise
+    the folders may be removed once the session's jobs are done.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/scoreboard-tmp/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -8,8 +8,10 @@ folder whose write committed (Spark's ``_SUCCESS`` marker). A failed or
 interrupted write leaves the previous version current; an upsert reads
 version N and writes version N+1.
 
-Older versions are left in place: removing them is a retention decision for
-the table's owner. Concurrent writers to one table are not supported.
+Older versions are left in place (removing them is a retention decision for
+the table's owner), except that a table opened with ``keep_written`` removes
+surplus versions it wrote itself in the same run. Concurrent writers to one
+table are not supported.
 """
 
 from __future__ import annotations
@@ -25,12 +27,20 @@ _VERSION = re.compile(r"^version-(\d{6,})$")
 
 
 class ParquetTable:
-    """A named result table under ``root`` with a fixed schema."""
+    """A named result table under ``root`` with a fixed schema.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    With ``keep_written`` set, each write removes the versions this object
+    itself wrote earlier in the same run, beyond the newest ``keep_written``
+    (so a long-running stream does not pile up one copy per batch). Versions
+    written by other runs or processes are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keep_written: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep_written = keep_written
+        self._written: list[int] = []
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, path: str):
@@ -87,8 +97,18 @@ class ParquetTable:
         version = self._next_version()
         out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
         out.write.mode("errorifexists").parquet(self.version_path(version))
+        self._written.append(version)
+        self._drop_old_written()
         return version
 
+    def _drop_old_written(self) -> None:
+        if not self.keep_written or len(self._written) <= self.keep_written:
+            return
+        stale, self._written = self._written[: -self.keep_written], self._written[-self.keep_written :]
+        for version in stale:
+            fs, path = self._fs_path(self.version_path(version))
+            fs.delete(path, True)
+
     def create_if_absent(self) -> bool:
         """Create the table empty with its schema unless a version exists; True if created."""
         if self.exists():

@@ -34,6 +34,7 @@ from scoreboard import schemas
 from scoreboard.operators import best, ranking, solving
 from scoreboard.operators.merge import upsert
 from scoreboard.plans.jobs import RAW_BEST_SCORES, RANKING_KEYS, SOLVE_STATS_KEYS
+from scoreboard.session import temporary_results
 from scoreboard.sources.tables import ParquetTable
 
 # The shorter of the two refresh intervals the site runs on.
@@ -42,9 +43,12 @@ DEFAULT_TRIGGER = "10 minutes"
 Step = Callable[[DataFrame, int], None]
 
 
-def best_score_table(spark: SparkSession, root: str) -> ParquetTable:
-    """A best-score table that stores raw groups, as the stream writes them."""
-    return ParquetTable(spark, root, RAW_BEST_SCORES)
+def best_score_table(spark: SparkSession, root: str, keep_written: int | None = 2) -> ParquetTable:
+    """A best-score table that stores raw groups, as the stream writes them.
+
+    By default the stream keeps the newest two versions it wrote itself.
+    """
+    return ParquetTable(spark, root, RAW_BEST_SCORES, keep_written=keep_written)
 
 
 def read_best_scores(table: ParquetTable) -> DataFrame:
@@ -100,14 +104,16 @@ def _apply_batch(target: ParquetTable, steps: Sequence[Step]) -> Callable[[DataF
     keys = list(schemas.SCORE_KEYS)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         target.create_if_absent()
         changed = changed.select(*RAW_BEST_SCORES.fieldNames())
         target.write_version(upsert(target.read(), changed, keys, check=False))
         if steps:
             scores = read_best_scores(target).cache()
             try:
-                for step in steps:
-                    step(scores, batch_id)
+                with temporary_results(spark):
+                    for step in steps:
+                        step(scores, batch_id)
             finally:
                 scores.unpersist()
 

@@ -55,6 +55,8 @@ PAIRS = {
     "duplicate_listings": reports.DUPLICATE_LISTINGS_SQL,
     "problem_full_mark_conflicts": reports.PROBLEM_FULL_MARK_CONFLICTS_SQL,
     "quarantine_report": reports.QUARANTINE_SUBMISSIONS_SQL,
+    "solve_stats_changes": reports.SOLVE_STATS_CHANGES_SQL,
+    "rejudged_attempts": reports.REJUDGED_ATTEMPTS_SQL,
 }
 
 

@@ -47,3 +47,20 @@ def test_stream_equals_batch_across_restart_and_replays(spark, scratch):
     assert rows(streaming.read_best_scores(scores_table)) == rows(batch_scores)
     assert rows(targets.problemsolvingresult.read()) == rows(solving.solve_stats(batch_scores, problems, listings))
     assert rows(targets.rankingtable.read()) == rows(ranking.leaderboard(batch_scores))
+
+
+def test_stream_keeps_only_its_two_newest_versions(spark, scratch):
+    submissions, _, _ = fixture_a(spark)
+    incoming = f"{scratch}/incoming"
+    for i in range(4):
+        _land(submissions.where(f"submitId % 4 = {i}"), incoming, str(i))
+    table = streaming.best_score_table(spark, f"{scratch}/best")
+    query = streaming.stream_best_scores(
+        streaming.submissions_stream(spark, incoming, max_files_per_trigger=1),
+        table,
+        f"{scratch}/checkpoint",
+        available_now=True,
+    )
+    streaming.run_available(query)
+    assert len(table.versions()) == 2
+    assert rows(streaming.read_best_scores(table)) == rows(best.best_scores(submissions))
