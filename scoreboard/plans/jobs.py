@@ -12,7 +12,8 @@ want an exact snapshot use the replacing variants.
 
 Every job takes DataFrames or locations from its caller; result tables are
 :class:`~scoreboard.sources.tables.ParquetTable` or
-:class:`~scoreboard.sources.jdbc.JdbcTarget` objects.
+:class:`~scoreboard.sources.jdbc.JdbcTable` objects, which offer the same
+``create_if_absent`` / ``read`` / ``replace`` / ``upsert`` methods.
 """
 
 from __future__ import annotations

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scoreboard.operators.merge import upsert, upsert_counts
+from scoreboard.session import materialize
 
 _VERSION = re.compile(r"^version-(\d{6,})$")
 
@@ -121,14 +122,20 @@ class ParquetTable:
         return self.write_version(df)
 
     def upsert(self, updates: DataFrame, keys: list[str] | tuple[str, ...]) -> int:
-        """Replace rows with matching keys, add new keys, keep the rest (creating the table if absent)."""
+        """Replace rows with matching keys, add new keys, keep the rest (creating the table if absent).
+
+        The updates are written once first: the key check and the merge both
+        read that copy instead of computing the updates twice.
+        """
         self.create_if_absent()
+        updates = materialize(updates)
         return self.write_version(upsert(self.read(), updates, keys))
 
     def upsert_with_counts(self, updates: DataFrame, keys: list[str] | tuple[str, ...]) -> tuple[int, DataFrame]:
         """Upsert, and return the kept / replaced / added counts measured against the old version."""
         self.create_if_absent()
         before = self.current_version()
+        updates = materialize(updates)
         version = self.write_version(upsert(self.read(before), updates, keys))
         counts = upsert_counts(self.read(before), updates, keys)
         return version, counts

@@ -100,6 +100,18 @@ def leaderboard_step(target: ParquetTable) -> Step:
     return run
 
 
+def stream_solve_stats(
+    problems: Callable[[], DataFrame], course_problems: Callable[[], DataFrame], target: ParquetTable
+) -> Step:
+    """The solve-statistics refresh as a step of :func:`stream_best_scores`."""
+    return solve_stats_step(problems, course_problems, target)
+
+
+def stream_leaderboard(target: ParquetTable) -> Step:
+    """The leaderboard refresh as a step of :func:`stream_best_scores`."""
+    return leaderboard_step(target)
+
+
 def _apply_batch(target: ParquetTable, steps: Sequence[Step]) -> Callable[[DataFrame, int], None]:
     keys = list(schemas.SCORE_KEYS)
 
