@@ -114,13 +114,26 @@ def rank_small_histogram(
     return hist.withColumn(name, (F.lit(1) + higher).cast(T.LongType()))
 
 
-def _ranked_histogram(members: DataFrame, score: str, groups: list[str]) -> tuple[DataFrame, int]:
-    """Histogram of ``members`` with ranks, written once, and its row count."""
-    hist = materialize(members.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("users")))
+def ranked_histogram(
+    hist: DataFrame, score: str, count: str, partition_by: Sequence[str] = (), name: str = "rank"
+) -> tuple[DataFrame, int]:
+    """Rank a histogram, choosing the method by its measured size; returns it and its row count.
+
+    The histogram is written once and counted: up to ``SINGLE_TASK_ROWS``
+    rows one running-sum window suffices, beyond that it is sliced
+    (:func:`rank_histogram`).
+    """
+    hist = materialize(hist)
     rows = hist.count()
     if rows <= SINGLE_TASK_ROWS:
-        return rank_small_histogram(hist, score, "users", groups), rows
-    return materialize(rank_histogram(hist, score, "users", groups)), rows
+        return rank_small_histogram(hist, score, count, partition_by, name), rows
+    return materialize(rank_histogram(hist, score, count, partition_by, name)), rows
+
+
+def _ranked_histogram(members: DataFrame, score: str, groups: list[str]) -> tuple[DataFrame, int]:
+    """Histogram of ``members`` with ranks, written once, and its row count."""
+    hist = members.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("users"))
+    return ranked_histogram(hist, score, "users", groups)
 
 
 def score_histogram(df: DataFrame, score: str = "score", partition_by: Sequence[str] = ()) -> DataFrame:

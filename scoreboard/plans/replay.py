@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from scoreboard import schemas
 from scoreboard.functions.columns import shown_id
-from scoreboard.operators.ranking import rank_histogram
+from scoreboard.operators.ranking import ranked_histogram
 from scoreboard.session import materialize, temporary_results
 from scoreboard.sources.tables import ParquetTable
 
@@ -104,7 +104,8 @@ def replay_log(
         return spark.createDataFrame([], DAILY_LOG), spark.createDataFrame([], schemas.RANKING_TABLE)
 
     totals = materialize(user_totals_by_day(submissions))
-    ranked = materialize(rank_histogram(daily_histograms(totals, last), "score", "users", ["day"]))
+    ranked, _ = ranked_histogram(daily_histograms(totals, last), "score", "users", ["day"])
+    ranked = materialize(ranked)
     prior_rows = prior.select("userId", F.col("score").alias("_old_score"), F.col("rank").alias("_old_rank"))
     prior_count = prior.count()
 
