@@ -315,7 +315,7 @@ def seed_best_scores_jdbc(submissions: DataFrame, target: JdbcTarget, table: str
     table filled by parallel batched inserts.
     """
     target.create_if_absent(table, schemas.USER_PROBLEM_SCORE, keys=("Id",))
-    target.replace(numbered_best_scores(submissions), table)
+    target.replace(numbered_best_scores(submissions), table, keyed=True)
     return target.read(table, schemas.USER_PROBLEM_SCORE)
 
 
