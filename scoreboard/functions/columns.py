@@ -68,12 +68,14 @@ def coerce_ints(df: DataFrame, columns: Sequence[str] | Mapping[str, T.DataType]
 def active_flag(df: DataFrame, column: str = "isActive") -> Column:
     """True where a listing's flag is exactly 1 (or boolean true).
 
-    NULL, 0, 2 and any other value mean inactive. A flag that arrives as a
-    boolean (a TINYINT(1) read over JDBC) counts true as 1.
+    NULL, 0, 2 and any other value mean inactive: the condition is NULL or
+    false for them, which a filter or ``when`` treats alike. It is a plain
+    comparison so that Parquet and JDBC scans can apply it themselves. A flag
+    that arrives as a boolean (a TINYINT(1) read over JDBC) counts true as 1.
     """
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.BooleanType):
-        return F.coalesce(F.col(column), F.lit(False))
+        return F.col(column) == F.lit(True)
     if isinstance(dtype, T.StringType):
-        return F.coalesce(F.trim(F.col(column)) == F.lit("1"), F.lit(False))
-    return F.coalesce(F.col(column) == F.lit(1), F.lit(False))
+        return F.trim(F.col(column)) == F.lit("1")
+    return F.col(column) == F.lit(1)

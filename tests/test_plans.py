@@ -21,7 +21,7 @@ def test_best_scores_scan_reads_only_needed_columns(spark, data_dir):
 def test_active_filter_reaches_the_scan(spark, data_dir):
     tables = SourceTables(spark, f"{data_dir}/sf0.001")
     plan = _plan(solving.active_only(tables.course_problems()))
-    assert "PushedFilters" in plan and "isActive" in plan
+    assert "EqualTo(isActive,1)" in plan
 
 
 def test_leaderboard_has_no_unpartitioned_window_over_users(spark, data_dir):
