@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.functions.columns import active_flag, shown_id
-from scoreboard.operators.best import exam_only, is_practice, practice_only
+from scoreboard.operators.best import is_practice, practice_only
 from scoreboard.operators.joins import bounded_broadcast
 from scoreboard.operators.merge import stale_rows
 from scoreboard.session import materialize
@@ -218,11 +218,6 @@ def rank_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def exam_rows(scores: DataFrame) -> DataFrame:
-    """Best-score rows made in an exam."""
-    return exam_only(scores)
-
-
 def solve_stats_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Per listing: stored and fresh counts, for listings in either table.
 

@@ -186,11 +186,6 @@ def order_by_score(df: DataFrame, score: str = "score", key: str = "userId") ->
     return df.orderBy(F.col(score).desc_nulls_last(), F.col(key).asc_nulls_last())
 
 
-def leaderboard_top(board: DataFrame, k: int = 100) -> DataFrame:
-    """Every row of a ranked board ranked ``k`` or better, ties at the border included, sorted."""
-    return order_by_score(board.where(F.col("rank") <= F.lit(k)))
-
-
 def top_of_leaderboard(scores: DataFrame, k: int = 100) -> DataFrame:
     """userId, score, rank for every user ranked ``k`` or better, sorted for display.
 
