@@ -171,16 +171,7 @@ def write_quarantine_report(submissions: DataFrame, problems: DataFrame, target:
 
 
 QUARANTINE = T.StructType([T.StructField("submitId", T.LongType()), T.StructField("reason", T.StringType())])
-RAW_BEST_SCORES = T.StructType(
-    [
-        T.StructField("userId", T.LongType()),
-        T.StructField("problemId", T.LongType()),
-        T.StructField("examId", T.LongType()),
-        T.StructField("courseId", T.LongType()),
-        T.StructField("maxScore", T.IntegerType()),
-        T.StructField("submitId", T.LongType()),
-    ]
-)
+RAW_BEST_SCORES = schemas.RAW_BEST_SCORES
 
 
 def incremental_best_scores(increment: DataFrame, state: ParquetTable) -> DataFrame:

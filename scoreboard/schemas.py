@@ -60,6 +60,19 @@ BEST_SCORES = T.StructType(
     ]
 )
 
+# Best scores per raw group as incremental jobs and streams store them: keys
+# as stored (NULL kept) and a NULL maxScore for a group never graded.
+RAW_BEST_SCORES = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField("problemId", T.LongType()),
+        T.StructField("examId", T.LongType()),
+        T.StructField("courseId", T.LongType()),
+        T.StructField("maxScore", T.IntegerType()),
+        T.StructField("submitId", T.LongType()),
+    ]
+)
+
 # userproblemscore: best scores plus the surrogate key Id.
 USER_PROBLEM_SCORE = T.StructType([T.StructField("Id", T.LongType())] + BEST_SCORES.fields)
 

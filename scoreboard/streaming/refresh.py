@@ -5,15 +5,16 @@ streaming source with the submissions columns). One streaming aggregation
 keeps, per raw group (stored userId, problemId, examId, courseId with NULL
 keys), the highest graded score and the smallest attempt id. It runs in update
 mode: each micro-batch hands the groups it changed, with their new totals, to
-``foreachBatch``, which upserts them into the best-score table by the raw
-keys. Optional follow-up steps then recompute solve statistics and the
-leaderboard from all best scores and upsert those tables too.
+``foreachBatch``, which appends them to the best-score table (a compacted base
+plus per-batch change folders, so a batch writes only what changed). Optional
+follow-up steps then recompute solve statistics and the leaderboard from all
+best scores and upsert those tables too.
 
 * There is no watermark: the best score is over all time, so a late attempt
   still counts. State grows with the number of groups; for large inputs use
   the RocksDB state store provider.
 * Progress and state live in the checkpoint folder. After a stop, the query
-  resumes from its last committed batch; a replayed batch upserts the same
+  resumes from its last committed batch; a replayed batch appends the same
   values again, which changes nothing.
 * The best-score table stores the raw nullable keys and a NULL score for
   ungraded groups; readers apply the defaults. The filled keys would not be
@@ -32,9 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreboard import schemas
 from scoreboard.operators import best, ranking, solving
-from scoreboard.operators.merge import upsert
-from scoreboard.plans.jobs import RAW_BEST_SCORES, RANKING_KEYS, SOLVE_STATS_KEYS
+from scoreboard.plans.jobs import RANKING_KEYS, SOLVE_STATS_KEYS
 from scoreboard.session import temporary_results
+from scoreboard.streaming.best_log import BestScoreLog
 from scoreboard.sources.tables import ParquetTable
 
 # The shorter of the two refresh intervals the site runs on.
@@ -43,15 +44,12 @@ DEFAULT_TRIGGER = "10 minutes"
 Step = Callable[[DataFrame, int], None]
 
 
-def best_score_table(spark: SparkSession, root: str, keep_written: int | None = 2) -> ParquetTable:
-    """A best-score table that stores raw groups, as the stream writes them.
-
-    By default the stream keeps the newest two versions it wrote itself.
-    """
-    return ParquetTable(spark, root, RAW_BEST_SCORES, keep_written=keep_written)
+def best_score_table(spark: SparkSession, root: str, compact_every: int = 20) -> BestScoreLog:
+    """The stream's best-score table under ``root`` (a base plus per-batch changes)."""
+    return BestScoreLog(spark, root, compact_every=compact_every)
 
 
-def read_best_scores(table: ParquetTable) -> DataFrame:
+def read_best_scores(table: BestScoreLog) -> DataFrame:
     """The stream's best-score table as shown: defaults filled, NULL ids as 0."""
     return best.shown_best_scores(table.read())
 
@@ -112,14 +110,10 @@ def stream_leaderboard(target: ParquetTable) -> Step:
     return leaderboard_step(target)
 
 
-def _apply_batch(target: ParquetTable, steps: Sequence[Step]) -> Callable[[DataFrame, int], None]:
-    keys = list(schemas.SCORE_KEYS)
-
+def _apply_batch(target: BestScoreLog, steps: Sequence[Step]) -> Callable[[DataFrame, int], None]:
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        target.create_if_absent()
-        changed = changed.select(*RAW_BEST_SCORES.fieldNames())
-        target.write_version(upsert(target.read(), changed, keys, check=False))
+        target.append(changed, batch_id)
         if steps:
             scores = read_best_scores(target).cache()
             try:
@@ -134,7 +128,7 @@ def _apply_batch(target: ParquetTable, steps: Sequence[Step]) -> Callable[[DataF
 
 def stream_best_scores(
     submissions: DataFrame,
-    target: ParquetTable,
+    target: BestScoreLog,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
@@ -144,8 +138,9 @@ def stream_best_scores(
     """Start the best-score stream; returns the running query.
 
     ``submissions`` is a streaming DataFrame with the submissions columns.
-    Each batch upserts its changed groups into ``target`` (raw keys), then
-    runs ``steps`` in order on all best scores. ``available_now`` processes
+    Each batch appends its changed groups to ``target`` (raw keys; see
+    :class:`~scoreboard.streaming.best_log.BestScoreLog`), then runs ``steps``
+    in order on all best scores. ``available_now`` processes
     what is there in one or more batches and stops, instead of running on a
     processing-time ``trigger``.
     """

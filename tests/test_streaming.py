@@ -49,12 +49,12 @@ def test_stream_equals_batch_across_restart_and_replays(spark, scratch):
     assert rows(targets.rankingtable.read()) == rows(ranking.leaderboard(batch_scores))
 
 
-def test_stream_keeps_only_its_two_newest_versions(spark, scratch):
+def test_stream_folds_batches_into_a_base_and_drops_folded_changes(spark, scratch):
     submissions, _, _ = fixture_a(spark)
     incoming = f"{scratch}/incoming"
-    for i in range(4):
-        _land(submissions.where(f"submitId % 4 = {i}"), incoming, str(i))
-    table = streaming.best_score_table(spark, f"{scratch}/best")
+    for i in range(5):
+        _land(submissions.where(f"submitId % 5 = {i}"), incoming, str(i))
+    table = streaming.best_score_table(spark, f"{scratch}/best", compact_every=2)
     query = streaming.stream_best_scores(
         streaming.submissions_stream(spark, incoming, max_files_per_trigger=1),
         table,
@@ -62,5 +62,19 @@ def test_stream_keeps_only_its_two_newest_versions(spark, scratch):
         available_now=True,
     )
     streaming.run_available(query)
-    assert len(table.versions()) == 2
+    # Five batches: folded into a base after batches 1 and 3; batch 4 is a change folder.
+    assert [batch for batch, _ in table._changes()] == [4]
+    assert len(table.base.versions()) == 2
+    assert rows(streaming.read_best_scores(table)) == rows(best.best_scores(submissions))
+
+
+def test_replayed_change_folders_change_nothing(spark, scratch):
+    from scoreboard.operators.best import raw_best_scores
+
+    submissions, _, _ = fixture_a(spark)
+    table = streaming.best_score_table(spark, f"{scratch}/best", compact_every=0)
+    first = raw_best_scores(submissions.where("submitId <= 6"))
+    table.append(first, 0)
+    table.append(first, 0)
+    table.append(raw_best_scores(submissions), 1)
     assert rows(streaming.read_best_scores(table)) == rows(best.best_scores(submissions))
