@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from scoreboard import schemas
 from scoreboard.functions.columns import shown_id
-from scoreboard.operators.ranking import ranked_histogram
+from scoreboard.operators.ranking import BROADCAST_ROWS, ranked_histogram
 from scoreboard.session import materialize, temporary_results
 from scoreboard.sources.tables import ParquetTable
 
@@ -104,8 +104,11 @@ def replay_log(
         return spark.createDataFrame([], DAILY_LOG), spark.createDataFrame([], schemas.RANKING_TABLE)
 
     totals = materialize(user_totals_by_day(submissions))
-    ranked, _ = ranked_histogram(daily_histograms(totals, last), "score", "users", ["day"])
+    ranked, hist_rows = ranked_histogram(daily_histograms(totals, last), "score", "users", ["day"])
     ranked = materialize(ranked)
+    # Users join the ranked histogram on (day, total); many share a hot pair,
+    # so it is broadcast when its measured size allows.
+    ranked_side = F.broadcast(ranked) if hist_rows <= BROADCAST_ROWS else ranked
     prior_rows = prior.select("userId", F.col("score").alias("_old_score"), F.col("rank").alias("_old_rank"))
     prior_count = prior.count()
 
@@ -127,7 +130,7 @@ def replay_log(
 
     # Users on the leaderboard for the first time: new, or replacing a prior row.
     arrivals = totals.where(F.col("prev_total").isNull()).join(
-        ranked.select("day", F.col("score").alias("total"), "rank"), ["day", "total"], "inner"
+        ranked_side.select("day", F.col("score").alias("total"), "rank"), ["day", "total"], "inner"
     )
     arrived = (
         arrivals.join(prior_rows, "userId", "left")
@@ -172,7 +175,7 @@ def replay_log(
     latest = Window.partitionBy("userId").orderBy(F.col("day").desc())
     final_totals = totals.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
     final = final_totals.join(
-        ranked.where(F.col("day") == F.lit(last)).select(F.col("score").alias("total"), "rank"), "total", "inner"
+        ranked_side.where(F.col("day") == F.lit(last)).select(F.col("score").alias("total"), "rank"), "total", "inner"
     ).select("userId", F.col("total").alias("score"), F.col("rank").cast(_LONG).alias("rank"))
     return log, final
 
