@@ -33,3 +33,37 @@ def test_leaderboard_has_no_unpartitioned_window_over_users(spark, data_dir):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert all("sum(users" in line for line in windows)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_problem_is_split_in_row_level_catalogue_joins(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up best scores where one problem holds a third of all rows.
+    n = 300_000
+    scores = spark.range(n).select(
+        F.col("id").alias("userId"),
+        F.when(F.col("id") % 3 == 0, F.lit(1000)).otherwise(F.col("id") % 5000).alias("problemId"),
+        F.lit(-1).cast("bigint").alias("examId"),
+        (F.col("id") % 7).alias("courseId"),
+        (F.col("id") % 101).cast("int").alias("maxScore"),
+        F.col("id").alias("submitId"),
+    )
+    problems = spark.range(5001).select(F.col("id").alias("problemId"), F.lit(100).cast("int").alias("defaultScore"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = solving.attach_full_mark(scores, problems)
+        assert len(joined.collect()) == n
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
