@@ -52,6 +52,7 @@ def test_hot_problem_is_split_in_row_level_catalogue_joins(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
     }
     saved = {k: spark.conf.get(k, None) for k in settings}
