@@ -141,7 +141,7 @@ def upsert_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
     return counts
 
 
-def refresh_all(spark: SparkSession, sources: SourceTables, targets: ResultTables, seed: bool = True) -> DataFrame:
+def refresh_all(spark: SparkSession, sources: SourceTables, targets: ResultTables, seed: bool = False) -> DataFrame:
     """One full refresh; returns target, rows for the three tables afterwards.
 
     With ``seed`` the best scores are rebuilt from all attempts first;
