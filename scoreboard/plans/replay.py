@@ -37,6 +37,15 @@ from scoreboard.session import materialize, temporary_results
 from scoreboard.sources.tables import ParquetTable
 
 _LONG = T.LongType()
+# The stored table as it stood after each day, partitioned by day.
+DAILY_TABLES = T.StructType(
+    [
+        T.StructField("userId", _LONG),
+        T.StructField("score", _LONG),
+        T.StructField("rank", _LONG),
+        T.StructField("day", T.DateType()),
+    ]
+)
 DAILY_LOG = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -87,14 +96,46 @@ def daily_histograms(totals: DataFrame, last_day) -> DataFrame:
     )
 
 
+def daily_tables(totals: DataFrame, ranked: DataFrame, prior: DataFrame, first, last) -> DataFrame:
+    """userId, score, rank, day: the stored table after every day's upsert.
+
+    A user's row on day d is their leaderboard row of that day once they have
+    practice scores, and their prior row (if any) before. This is users times
+    days rows, written in one pass.
+    """
+    per_user = Window.partitionBy("userId").orderBy("day")
+    spans = totals.select(
+        "userId",
+        "day",
+        F.col("total").alias("score"),
+        F.coalesce(F.date_sub(F.lead("day").over(per_user), 1), F.lit(last)).alias("_until"),
+    )
+    fresh = spans.select("userId", "score", F.explode(F.sequence("day", "_until")).alias("day")).join(
+        ranked.select("day", "score", "rank"), ["day", "score"], "inner"
+    )
+    first_days = totals.groupBy("userId").agg(F.min("day").alias("_first"))
+    waiting = (
+        prior.join(first_days, "userId", "left")
+        .where(F.col("_first").isNull() | (F.col("_first") > F.lit(first)))
+        .select(
+            "userId",
+            "score",
+            "rank",
+            F.explode(F.sequence(F.lit(first), F.coalesce(F.date_sub("_first", 1), F.lit(last)))).alias("day"),
+        )
+    )
+    return fresh.select("userId", "score", "rank", "day").unionByName(waiting)
+
+
 def replay_log(
-    spark: SparkSession, submissions: DataFrame, prior: DataFrame
+    spark: SparkSession, submissions: DataFrame, prior: DataFrame, daily: "ParquetTable | None" = None
 ) -> tuple[DataFrame, DataFrame]:
     """The per-day log and the final fresh leaderboard.
 
     ``submissions`` carries ``submittedAt``; ``prior`` is the stored table
     before the first day. Returns (log with day, rows, new_users, changed,
-    top_score; the leaderboard after the last day).
+    top_score; the leaderboard after the last day). With ``daily``, the
+    stored table after every day is written there as well.
     """
     span = submissions.agg(
         F.min(F.to_date("submittedAt")).alias("first"), F.max(F.to_date("submittedAt")).alias("last")
@@ -172,6 +213,9 @@ def replay_log(
         F.col("top_score").cast(_LONG).alias("top_score"),
     )
 
+    if daily is not None:
+        daily.replace(daily_tables(totals, ranked_side, prior, first, last).repartitionByRange("day", "userId"))
+
     latest = Window.partitionBy("userId").orderBy(F.col("day").desc())
     final_totals = totals.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
     final = final_totals.join(
@@ -180,16 +224,27 @@ def replay_log(
     return log, final
 
 
+def daily_table(spark: SparkSession, root: str) -> ParquetTable:
+    """A table for the stored leaderboard after every day, partitioned by day."""
+    return ParquetTable(spark, root, DAILY_TABLES, partition_by=("day",))
+
+
 def replay_daily_refreshes(
-    spark: SparkSession, submissions: DataFrame, table: ParquetTable, log_table: ParquetTable
+    spark: SparkSession,
+    submissions: DataFrame,
+    table: ParquetTable,
+    log_table: ParquetTable,
+    daily: ParquetTable | None = None,
 ) -> DataFrame:
     """Replay the daily leaderboard refreshes over ``table`` and return the per-day log.
 
     One row per day: rows (table size after that day's upsert), new_users (not
     in the table before), changed (present before, with another score or
     rank), top_score (highest total that day). The log is written to
-    ``log_table`` and the table after the last day's upsert to ``table``.
-    A rerun finds a written log and returns it.
+    ``log_table``, the table after the last day's upsert to ``table`` and,
+    when ``daily`` is given (see :func:`daily_table`), the table as it stood
+    after every day to ``daily``, one partition per day, in one write. A rerun
+    finds a written log and returns it.
     """
     if log_table.exists():
         return log_table.read().orderBy("day")
@@ -198,7 +253,7 @@ def replay_daily_refreshes(
     table.create_if_absent()
     before = table.current_version()
     with temporary_results(spark):
-        log, final = replay_log(spark, submissions, table.read(before))
+        log, final = replay_log(spark, submissions, table.read(before), daily)
         log_table.replace(log)
         table.write_version(upsert(table.read(before), final, ["userId"]))
     return log_table.read().orderBy("day")

@@ -36,11 +36,19 @@ class ParquetTable:
     written by other runs or processes are never removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keep_written: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keep_written: int | None = None,
+        partition_by: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keep_written = keep_written
+        self.partition_by = tuple(partition_by)
         self._written: list[int] = []
 
     # -- file system -------------------------------------------------------
@@ -97,7 +105,10 @@ class ParquetTable:
         """Write ``df`` as a new version; it becomes current once the write commits."""
         version = self._next_version()
         out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        out.write.mode("errorifexists").parquet(self.version_path(version))
+        writer = out.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.version_path(version))
         self._written.append(version)
         self._drop_old_written()
         return version

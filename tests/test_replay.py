@@ -38,11 +38,18 @@ def test_one_pass_replay_equals_day_by_day(spark, scratch):
     one_pass_table = ParquetTable(spark, f"{scratch}/b", schemas.RANKING_TABLE)
     one_pass_table.replace(prior)
     log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
-    got = replay.replay_daily_refreshes(spark, attempts, one_pass_table, log)
+    daily = replay.daily_table(spark, f"{scratch}/by_day")
+    got = replay.replay_daily_refreshes(spark, attempts, one_pass_table, log, daily)
 
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
     assert got.count() == 5
     assert rows(one_pass_table.read()) == rows(stepwise_table.read())
+    # The table after every day equals the version the day-by-day run wrote that day.
+    stepwise_log = ParquetTable(spark, f"{scratch}/work/replay_log", jobs.REPLAY_LOG).read().collect()
+    by_day = daily.read()
+    for entry in stepwise_log:
+        day_rows = by_day.where(by_day["day"] == entry["day"]).select("userId", "score", "rank")
+        assert rows(day_rows) == rows(stepwise_table.read(entry["table_version"])), entry["day"]
     # A rerun returns the written log.
     assert [tuple(r) for r in replay.replay_daily_refreshes(spark, attempts, one_pass_table, log).collect()] == [
         tuple(r) for r in got.collect()
