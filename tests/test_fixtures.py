@@ -150,3 +150,16 @@ def test_parquet_table_failed_write_keeps_old_content(spark, scratch):
     # The next write skips the abandoned folder and commits a new version.
     table.replace(spark.createDataFrame([(3, 30, 1)], schemas.RANKING_TABLE))
     assert rows(table.read()) == Counter([(3, 30, 1)])
+
+
+def test_incremental_state_equals_one_pass_and_is_written_back(spark, scratch):
+    submissions, _, _ = fixture_a(spark)
+    state = ParquetTable(spark, f"{scratch}/state", schemas.RAW_BEST_SCORES)
+    state.replace(best.raw_best_scores(submissions.where("submitId <= 8")))
+    merged = jobs.incremental_best_scores(submissions.where("submitId > 8"), state)
+    assert rows(merged) == rows(best.best_scores(submissions))
+    # The stored state keeps raw keys: a NULL exam and a literal -1 stay apart.
+    raw = state.read()
+    assert raw.where("examId IS NULL AND userId = 6").count() == 1
+    assert raw.where("examId = -1 AND userId = 6").count() == 1
+    assert len(state.versions()) == 2
