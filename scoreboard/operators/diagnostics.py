@@ -262,3 +262,40 @@ def rejudged_attempts(submissions: DataFrame) -> DataFrame:
     return per_id.where(changed).select(
         "submitId", "copies", "low_score", "high_score", (F.col("copies") - F.col("_graded")).cast(_LONG).alias("ungraded_copies")
     )
+
+
+def problem_difficulty(scores: DataFrame, problems: DataFrame) -> DataFrame:
+    """Per problem tried: rows, finished, ungraded, users and solve_rate.
+
+    rows counts best-score rows (every exam and course); finished those whose
+    score equals a full mark of the problem in the catalogue (once per row);
+    ungraded those never graded; users the distinct users. Rows are reduced
+    to (problem, score) counts before meeting the catalogue, so a problem
+    holding a third of all rows is combined inside each task first.
+    """
+    scores = materialize(scores)
+    marks = (
+        problems.where(F.col("defaultScore").isNotNull())
+        .select("problemId", F.col("defaultScore").alias("maxScore"))
+        .distinct()
+        .withColumn("_full", F.lit(True))
+    )
+    by_score = scores.groupBy("problemId", "maxScore").agg(F.count(F.lit(1)).alias("_n"))
+    counted = (
+        by_score.join(marks, ["problemId", "maxScore"], "left")
+        .groupBy("problemId")
+        .agg(
+            F.sum("_n").cast(_LONG).alias("rows"),
+            F.sum(F.when(F.col("_full"), F.col("_n")).otherwise(0)).cast(_LONG).alias("finished"),
+            F.sum(F.when(F.col("maxScore") == F.lit(-1), F.col("_n")).otherwise(0)).cast(_LONG).alias("ungraded"),
+        )
+    )
+    users = scores.groupBy("problemId").agg(F.countDistinct("userId").cast(_LONG).alias("users"))
+    return counted.join(users, "problemId", "inner").select(
+        "problemId",
+        "rows",
+        "finished",
+        "ungraded",
+        "users",
+        (F.col("finished").cast(T.DoubleType()) / F.col("rows").cast(T.DoubleType())).alias("solve_rate"),
+    )

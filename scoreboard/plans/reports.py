@@ -527,3 +527,22 @@ HAVING MIN(resultScore) <> MAX(resultScore) OR (COUNT(resultScore) > 0 AND COUNT
 def rejudged_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempt ids stored more than once with different scores."""
     return diagnostics.rejudged_attempts(SourceTables(spark, source_dir).submissions())
+
+
+PROBLEM_DIFFICULTY_SQL = f"""
+SELECT problemId, CAST(COUNT(*) AS BIGINT) AS "rows",
+       CAST(SUM(CASE WHEN EXISTS (SELECT 1 FROM problems p WHERE p.problemId = b.problemId
+                                  AND p.defaultScore = b.maxScore) THEN 1 ELSE 0 END) AS BIGINT) AS finished,
+       CAST(SUM(CASE WHEN maxScore = -1 THEN 1 ELSE 0 END) AS BIGINT) AS ungraded,
+       CAST(COUNT(DISTINCT userId) AS BIGINT) AS users,
+       CAST(SUM(CASE WHEN EXISTS (SELECT 1 FROM problems p WHERE p.problemId = b.problemId
+                                  AND p.defaultScore = b.maxScore) THEN 1 ELSE 0 END) AS DOUBLE)
+           / CAST(COUNT(*) AS DOUBLE) AS solve_rate
+FROM ({BEST_SCORES_SQL}) b GROUP BY problemId
+"""
+
+
+def problem_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per problem: best-score rows, full-mark rows, ungraded rows, users and solve rate."""
+    tables = SourceTables(spark, source_dir)
+    return diagnostics.problem_difficulty(best.best_scores(tables.submissions()), tables.problems())

@@ -57,6 +57,7 @@ PAIRS = {
     "quarantine_report": reports.QUARANTINE_SUBMISSIONS_SQL,
     "solve_stats_changes": reports.SOLVE_STATS_CHANGES_SQL,
     "rejudged_attempts": reports.REJUDGED_ATTEMPTS_SQL,
+    "problem_difficulty": reports.PROBLEM_DIFFICULTY_SQL,
 }
 
 
