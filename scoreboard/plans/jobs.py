@@ -125,13 +125,15 @@ def refresh_exact_snapshot(
     scores: DataFrame, problems: DataFrame, course_problems: DataFrame, target: ParquetTable
 ) -> DataFrame:
     """Replace ``problemsolvingresult`` with fresh counts only: stale listings disappear."""
-    target.replace(solving.solve_stats(scores, problems, course_problems))
+    with temporary_results(scores.sparkSession):
+        target.replace(solving.solve_stats(scores, problems, course_problems))
     return target.read()
 
 
 def replace_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
     """Replace ``rankingtable`` with the fresh leaderboard: vanished users disappear."""
-    target.replace(ranking.leaderboard(scores))
+    with temporary_results(scores.sparkSession):
+        target.replace(ranking.leaderboard(scores))
     return target.read()
 
 
@@ -166,7 +168,8 @@ def write_quarantine_report(submissions: DataFrame, problems: DataFrame, target:
 
     The inputs are not changed: the scoring jobs still count these attempts.
     """
-    target.replace(diagnostics.quarantine_report(submissions, problems))
+    with temporary_results(submissions.sparkSession):
+        target.replace(diagnostics.quarantine_report(submissions, problems))
     return target.read()
 
 
