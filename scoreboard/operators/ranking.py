@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.operators.best import exam_only, practice_only
-from scoreboard.session import materialize, shuffle_partitions
+from scoreboard.session import materialize
 
 # Largest ranked histogram (rows of group keys, score and rank) that is
 # broadcast to every executor; about 24 MB at three long columns.
@@ -71,12 +71,13 @@ def rank_histogram(
     score in ``count``. NULL scores rank after every non-NULL score.
     """
     groups = list(partition_by)
-    if slices is None:
-        slices = max(1, shuffle_partitions(hist.sparkSession))
     descending = F.col(score).desc_nulls_last()
-    ranged = hist.repartitionByRange(
-        slices, *[F.col(g).asc_nulls_first() for g in groups], descending
-    ).withColumn("_slice", F.spark_partition_id())
+    order = [*[F.col(g).asc_nulls_first() for g in groups], descending]
+    # Without a slice count adaptive execution sizes the ranges; merged
+    # neighbouring ranges stay in order, so slice ids stay ordered too.
+    ranged = (hist.repartitionByRange(slices, *order) if slices else hist.repartitionByRange(*order)).withColumn(
+        "_slice", F.spark_partition_id()
+    )
     # Slice ids must not change between the two uses below, so the sliced
     # histogram is written once.
     ranged = materialize(ranged)

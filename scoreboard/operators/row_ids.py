@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoreboard.session import materialize, shuffle_partitions
+from scoreboard.session import materialize
 
 _ROW_BITS = 33
 
@@ -31,12 +31,13 @@ def with_row_id(
     """Prepend ``name`` numbering the rows 1..N in ascending ``order_by`` order.
 
     Equal sort keys are interchangeable rows, so the same input gives the same
-    ids however it is partitioned. NULLs sort first.
+    ids however it is partitioned. NULLs sort first. Without ``partitions``
+    adaptive execution sizes the ranges by data volume (merging neighbouring
+    ranges keeps them in order, so positions stay correct).
     """
-    if partitions is None:
-        partitions = max(1, shuffle_partitions(df.sparkSession))
     keys = [F.col(c).asc_nulls_first() for c in order_by]
-    sorted_parts = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    sorted_parts = ranged.sortWithinPartitions(*keys)
     positioned = sorted_parts.withColumn("_pos", F.monotonically_increasing_id())
     positioned = positioned.withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS)).withColumn(
         "_local", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
