@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
     sources = SourceTables(spark, args.source)
     # A long-running stream keeps only its two newest versions of each table.
-    targets = jobs.ResultTables.under(spark, args.target, keep_written=2 if args.command == "stream" else None)
+    targets = jobs.SummaryTables.under(spark, args.target, keep_written=2 if args.command == "stream" else None)
     if args.command == "seed":
         jobs.seed_best_scores(spark, sources.submissions(), targets.userproblemscore)
     elif args.command == "refresh":

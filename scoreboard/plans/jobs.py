@@ -32,6 +32,7 @@ from scoreboard.operators.merge import upsert
 from scoreboard.session import temporary_results
 from scoreboard.sources.jdbc import JdbcTarget
 from scoreboard.sources.readers import SourceTables
+from scoreboard.sources.sinks import ResultTable
 from scoreboard.sources.tables import ParquetTable
 
 SOLVE_STATS_KEYS = ("courseProblemId",)
@@ -39,7 +40,7 @@ RANKING_KEYS = ("userId",)
 
 
 @dataclass
-class ResultTables:
+class SummaryTables:
     """The three result tables of one site."""
 
     userproblemscore: ParquetTable
@@ -47,7 +48,7 @@ class ResultTables:
     rankingtable: ParquetTable
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, keep_written: int | None = None) -> "ResultTables":
+    def under(cls, spark: SparkSession, root: str, keep_written: int | None = None) -> "SummaryTables":
         """Tables named after their contents inside ``root``.
 
         ``keep_written`` bounds how many versions written in this run each
@@ -72,7 +73,7 @@ def _row_counts(spark: SparkSession, tables: list[tuple[str, ParquetTable]]) ->
     return spark.createDataFrame(rows, "target STRING, rows BIGINT")
 
 
-def ensure_tables(spark: SparkSession, targets: ResultTables) -> DataFrame:
+def ensure_tables(spark: SparkSession, targets: SummaryTables) -> DataFrame:
     """Create absent result tables empty with their schemas; never touch existing ones.
 
     Returns target, rows: each table's row count afterwards.
@@ -87,7 +88,7 @@ def numbered_best_scores(submissions: DataFrame) -> DataFrame:
     return row_ids.with_row_id(best.best_scores(submissions), best.ID_ORDER, "Id")
 
 
-def seed_best_scores(spark: SparkSession, submissions: DataFrame, target: ParquetTable) -> DataFrame:
+def seed_best_scores(spark: SparkSession, submissions: DataFrame, target: ResultTable) -> DataFrame:
     """Rebuild ``userproblemscore`` from all attempts, replacing its whole content.
 
     The new content becomes current only once written, so a failed run
@@ -99,7 +100,7 @@ def seed_best_scores(spark: SparkSession, submissions: DataFrame, target: Parque
 
 
 def refresh_solve_stats(
-    scores: DataFrame, problems: DataFrame, course_problems: DataFrame, target: ParquetTable
+    scores: DataFrame, problems: DataFrame, course_problems: DataFrame, target: ResultTable
 ) -> DataFrame:
     """Upsert fresh per-listing counts by courseProblemId; returns the table afterwards.
 
@@ -111,7 +112,7 @@ def refresh_solve_stats(
     return target.read()
 
 
-def refresh_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
+def refresh_leaderboard(scores: DataFrame, target: ResultTable) -> DataFrame:
     """Upsert fresh totals and shared-tie ranks by userId; returns the table afterwards.
 
     Users without practice scores keep their stored rows, ranks included.
@@ -122,7 +123,7 @@ def refresh_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
 
 
 def refresh_exact_snapshot(
-    scores: DataFrame, problems: DataFrame, course_problems: DataFrame, target: ParquetTable
+    scores: DataFrame, problems: DataFrame, course_problems: DataFrame, target: ResultTable
 ) -> DataFrame:
     """Replace ``problemsolvingresult`` with fresh counts only: stale listings disappear."""
     with temporary_results(scores.sparkSession):
@@ -130,7 +131,7 @@ def refresh_exact_snapshot(
     return target.read()
 
 
-def replace_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
+def replace_leaderboard(scores: DataFrame, target: ResultTable) -> DataFrame:
     """Replace ``rankingtable`` with the fresh leaderboard: vanished users disappear."""
     with temporary_results(scores.sparkSession):
         target.replace(ranking.leaderboard(scores))
@@ -143,7 +144,7 @@ def upsert_leaderboard(scores: DataFrame, target: ParquetTable) -> DataFrame:
     return counts
 
 
-def refresh_all(spark: SparkSession, sources: SourceTables, targets: ResultTables, seed: bool = False) -> DataFrame:
+def refresh_all(spark: SparkSession, sources: SourceTables, targets: SummaryTables, seed: bool = False) -> DataFrame:
     """One full refresh; returns target, rows for the three tables afterwards.
 
     With ``seed`` the best scores are rebuilt from all attempts first;
@@ -163,7 +164,7 @@ def refresh_all(spark: SparkSession, sources: SourceTables, targets: ResultTable
     return _row_counts(spark, targets.items())
 
 
-def write_quarantine_report(submissions: DataFrame, problems: DataFrame, target: ParquetTable) -> DataFrame:
+def write_quarantine_report(submissions: DataFrame, problems: DataFrame, target: ResultTable) -> DataFrame:
     """Write the report of attempts attributed only by default values; returns it read back.
 
     The inputs are not changed: the scoring jobs still count these attempts.

@@ -9,6 +9,7 @@ content atomically and upsert by key without a moment of missing rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,6 +19,22 @@ from scoreboard.sources.readers import conform, read_parquet
 from scoreboard.sources.tables import ParquetTable
 
 
+class ResultTable(Protocol):
+    """What jobs need from a result table; Parquet and database tables both offer it."""
+
+    def exists(self) -> bool: ...
+
+    def create_if_absent(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+    def count(self) -> int: ...
+
+    def replace(self, df: DataFrame) -> object: ...
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> object: ...
+
+
 def read_table(spark: SparkSession, source, schema: T.StructType) -> DataFrame:
     """Scan a source under a declared schema: a Parquet path, a result table or a database table."""
     if isinstance(source, str):
@@ -25,18 +42,18 @@ def read_table(spark: SparkSession, source, schema: T.StructType) -> DataFrame:
     return conform(source.read(), schema)
 
 
-def ensure_table(target) -> bool:
+def ensure_table(target: ResultTable) -> bool:
     """Create the target empty with its schema if absent; True if it was created."""
     return target.create_if_absent()
 
 
-def replace_table(df: DataFrame, target) -> DataFrame:
+def replace_table(df: DataFrame, target: ResultTable) -> DataFrame:
     """Make ``df`` the target's whole content; returns the target read back."""
     target.replace(df)
     return target.read()
 
 
-def write_upsert(updates: DataFrame, target, keys: Sequence[str]) -> DataFrame:
+def write_upsert(updates: DataFrame, target: ResultTable, keys: Sequence[str]) -> DataFrame:
     """Upsert ``updates`` into the target by ``keys``; returns the target read back.
 
     Repeated keys among the updates raise instead of picking one row.
@@ -45,4 +62,4 @@ def write_upsert(updates: DataFrame, target, keys: Sequence[str]) -> DataFrame:
     return target.read()
 
 
-__all__ = ["JdbcTable", "ParquetTable", "ensure_table", "read_table", "replace_table", "write_upsert"]
+__all__ = ["JdbcTable", "ParquetTable", "ResultTable", "ensure_table", "read_table", "replace_table", "write_upsert"]

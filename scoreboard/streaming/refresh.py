@@ -36,7 +36,7 @@ from scoreboard.operators import best, ranking, solving
 from scoreboard.plans.jobs import RANKING_KEYS, SOLVE_STATS_KEYS
 from scoreboard.session import temporary_results
 from scoreboard.streaming.best_log import BestScoreLog
-from scoreboard.sources.tables import ParquetTable
+from scoreboard.sources.sinks import ResultTable
 
 # The shorter of the two refresh intervals the site runs on.
 DEFAULT_TRIGGER = "10 minutes"
@@ -74,7 +74,7 @@ def submissions_stream(
 
 
 def solve_stats_step(
-    problems: Callable[[], DataFrame], course_problems: Callable[[], DataFrame], target: ParquetTable
+    problems: Callable[[], DataFrame], course_problems: Callable[[], DataFrame], target: ResultTable
 ) -> Step:
     """Follow-up step: recompute solve statistics from all best scores and upsert them.
 
@@ -89,7 +89,7 @@ def solve_stats_step(
     return run
 
 
-def leaderboard_step(target: ParquetTable) -> Step:
+def leaderboard_step(target: ResultTable) -> Step:
     """Follow-up step: re-rank all users from all best scores and upsert the leaderboard."""
 
     def run(scores: DataFrame, batch_id: int) -> None:
@@ -99,13 +99,13 @@ def leaderboard_step(target: ParquetTable) -> Step:
 
 
 def stream_solve_stats(
-    problems: Callable[[], DataFrame], course_problems: Callable[[], DataFrame], target: ParquetTable
+    problems: Callable[[], DataFrame], course_problems: Callable[[], DataFrame], target: ResultTable
 ) -> Step:
     """The solve-statistics refresh as a step of :func:`stream_best_scores`."""
     return solve_stats_step(problems, course_problems, target)
 
 
-def stream_leaderboard(target: ParquetTable) -> Step:
+def stream_leaderboard(target: ResultTable) -> Step:
     """The leaderboard refresh as a step of :func:`stream_best_scores`."""
     return leaderboard_step(target)
 

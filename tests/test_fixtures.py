@@ -40,7 +40,7 @@ def test_fixture_a_leaderboard(spark):
 
 def test_fixture_b_second_refresh_keeps_stale_rows(spark, scratch):
     submissions, problems, listings = fixture_a(spark)
-    targets = jobs.ResultTables.under(spark, scratch)
+    targets = jobs.SummaryTables.under(spark, scratch)
     scores = best.best_scores(submissions)
     jobs.refresh_solve_stats(scores, problems, listings, targets.problemsolvingresult)
     jobs.refresh_leaderboard(scores, targets.rankingtable)
@@ -108,7 +108,7 @@ def test_total_above_32_bits(spark):
 
 def test_refresh_all_without_seed_uses_stored_scores(spark, scratch):
     submissions, problems, listings = fixture_a(spark)
-    targets = jobs.ResultTables.under(spark, scratch)
+    targets = jobs.SummaryTables.under(spark, scratch)
     jobs.seed_best_scores(spark, submissions, targets.userproblemscore)
 
     class Sources:
@@ -128,7 +128,7 @@ def test_refresh_all_without_seed_uses_stored_scores(spark, scratch):
 
 
 def test_ensure_tables_creates_only_absent_tables(spark, scratch):
-    targets = jobs.ResultTables.under(spark, scratch)
+    targets = jobs.SummaryTables.under(spark, scratch)
     targets.rankingtable.replace(spark.createDataFrame([(9, 5, 1)], schemas.RANKING_TABLE))
     counts = jobs.ensure_tables(spark, targets)
     assert rows(counts) == Counter([("userproblemscore", 0), ("problemsolvingresult", 0), ("rankingtable", 1)])

@@ -16,7 +16,7 @@ def _land(df, folder, name):
 def test_stream_equals_batch_across_restart_and_replays(spark, scratch):
     submissions, problems, listings = fixture_a(spark)
     incoming = f"{scratch}/incoming"
-    targets = jobs.ResultTables.under(spark, f"{scratch}/tables")
+    targets = jobs.SummaryTables.under(spark, f"{scratch}/tables")
     scores_table = streaming.best_score_table(spark, f"{scratch}/best")
     checkpoint = f"{scratch}/checkpoint"
 
