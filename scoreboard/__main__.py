@@ -3,6 +3,7 @@
     python -m scoreboard seed     --source DIR --target DIR
     python -m scoreboard refresh  --source DIR --target DIR [--seed]
     python -m scoreboard stream   --source DIR --incoming DIR --target DIR --checkpoint DIR [--trigger "10 minutes"]
+    python -m scoreboard report   NAME --source DIR --output DIR
 
 ``--source`` holds ``problems``, ``courseproblems`` (and ``submissions`` for
 the batch jobs) as ``<name>.parquet``; ``--target`` receives the result tables
@@ -17,12 +18,21 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from scoreboard.plans import jobs
+from scoreboard.plans import jobs, reports
 from scoreboard.session import RECOMMENDED_CONF
 from scoreboard.sources.readers import SourceTables
 from scoreboard.streaming import refresh as streaming
 
 
+# Read-only queries of ``scoreboard.plans.reports`` by name.
+REPORTS = {
+    name: getattr(reports, name)
+    for name in dir(reports)
+    if not name.startswith("_") and name.islower() and callable(getattr(reports, name))
+    and getattr(getattr(reports, name), "__module__", "") == reports.__name__
+}
+
+
 def _session() -> SparkSession:
     builder = SparkSession.builder.appName("scoreboard")
     for key, value in RECOMMENDED_CONF.items():
@@ -43,9 +53,16 @@ def main(argv: list[str] | None = None) -> None:
     for command in (seed, refresh, stream):
         command.add_argument("--source", required=True)
         command.add_argument("--target", required=True)
+    report = sub.add_parser("report", help="write one read-only query's result as Parquet")
+    report.add_argument("name", choices=sorted(REPORTS))
+    report.add_argument("--source", required=True)
+    report.add_argument("--output", required=True, help="new folder for the result")
     args = parser.parse_args(argv)
 
     spark = _session()
+    if args.command == "report":
+        REPORTS[args.name](spark, args.source).write.mode("errorifexists").parquet(args.output)
+        return
     sources = SourceTables(spark, args.source)
     # A long-running stream keeps only its two newest versions of each table.
     targets = jobs.SummaryTables.under(spark, args.target, keep_written=2 if args.command == "stream" else None)
