@@ -147,6 +147,8 @@ class ParquetTable:
         self.create_if_absent()
         before = self.current_version()
         updates = materialize(updates)
+        # The one-row counts are taken before the write, while the old version
+        # is certain to exist.
+        counts = materialize(upsert_counts(self.read(before), updates, keys))
         version = self.write_version(upsert(self.read(before), updates, keys))
-        counts = upsert_counts(self.read(before), updates, keys)
         return version, counts
