@@ -11,6 +11,7 @@ forces a recomputation from the raw submissions.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -76,7 +77,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-_SCOPES: list[list[str]] = []
+# Open temporary_results blocks, per thread: a stream's batches run on their
+# own thread next to whatever the caller's thread is doing.
+_LOCAL = threading.local()
+
+
+def _scopes() -> list[list[str]]:
+    if not hasattr(_LOCAL, "scopes"):
+        _LOCAL.scopes = []
+    return _LOCAL.scopes
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -94,11 +103,12 @@ def temporary_results(spark: SparkSession):
     folders written inside the block, in this process, are removed.
     """
     written: list[str] = []
-    _SCOPES.append(written)
+    scopes = _scopes()
+    scopes.append(written)
     try:
         yield
     finally:
-        _SCOPES.remove(written)
+        scopes.remove(written)
         for path in written:
             _delete(spark, path)
 
@@ -119,8 +129,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/scoreboard-tmp/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    scopes = _scopes()
+    if scopes:
+        scopes[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

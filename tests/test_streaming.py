@@ -78,3 +78,22 @@ def test_replayed_change_folders_change_nothing(spark, scratch):
     table.append(first, 0)
     table.append(raw_best_scores(submissions), 1)
     assert rows(streaming.read_best_scores(table)) == rows(best.best_scores(submissions))
+
+
+def test_intermediate_scopes_are_per_thread(spark):
+    import threading
+
+    from scoreboard.session import materialize, temporary_results
+
+    seen = {}
+
+    def other_thread():
+        # Written outside any block on this thread: must survive the main block.
+        seen["df"] = materialize(spark.range(5).toDF("x"))
+
+    with temporary_results(spark):
+        worker = threading.Thread(target=other_thread)
+        worker.start()
+        worker.join()
+        materialize(spark.range(3).toDF("y"))
+    assert seen["df"].count() == 5
