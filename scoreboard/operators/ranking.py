@@ -13,8 +13,10 @@ a histogram of scores instead:
 
 No step holds more than one slice of distinct scores in a task. The join back
 broadcasts the ranked histogram only when its row count, measured after it is
-written, is below ``BROADCAST_ROWS``; beyond that it is a shuffled join whose
-hot scores adaptive execution splits.
+written, is below ``BROADCAST_ROWS``. Beyond that, scores shared by more than
+``HOT_MEMBERS`` members (a set bounded by members / ``HOT_MEMBERS``) are still
+broadcast and joined map-side, and only the remaining members are shuffled,
+so no partition receives a hot score.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from scoreboard.session import materialize
 BROADCAST_ROWS = 1_000_000
 # Largest histogram ranked by one window in one task; larger ones are sliced.
 SINGLE_TASK_ROWS = 200_000
+# A score shared by more members than this is "hot": when the ranked histogram
+# is too large to broadcast, hot scores still join map-side. There are at most
+# members / HOT_MEMBERS of them, which bounds that broadcast.
+HOT_MEMBERS = 100_000
 
 
 def _null_safe_on(left: str, right: str, columns: Sequence[str]) -> Column:
@@ -156,11 +162,23 @@ def competition_rank(
     both the histogram and the join back read it.
     """
     groups = list(partition_by)
+    keys = [*groups, score]
     members = materialize(df.drop(name) if name in df.columns else df)
     ranked, rows = _ranked_histogram(members, score, groups)
-    ranked = ranked.drop("users")
-    side = F.broadcast(ranked) if rows <= BROADCAST_ROWS else ranked
-    joined = members.alias("m").join(side.alias("r"), _null_safe_on("m", "r", [*groups, score]), "inner")
+    if rows <= BROADCAST_ROWS:
+        return _attach_rank(members, F.broadcast(ranked.drop("users")), keys, name)
+    # Too many distinct scores to broadcast: split off the scores many members
+    # share, so that no shuffle partition receives a hot score's members.
+    ranked = materialize(ranked)
+    hot = F.broadcast(ranked.where(F.col("users") > F.lit(HOT_MEMBERS)).drop("users"))
+    cold = ranked.where(F.col("users") <= F.lit(HOT_MEMBERS)).drop("users")
+    on_hot = _attach_rank(members, hot, keys, name)
+    rest = members.alias("m").join(hot.alias("r"), _null_safe_on("m", "r", keys), "left_anti")
+    return on_hot.unionByName(_attach_rank(rest, cold, keys, name))
+
+
+def _attach_rank(members: DataFrame, ranked: DataFrame, keys: list[str], name: str) -> DataFrame:
+    joined = members.alias("m").join(ranked.alias("r"), _null_safe_on("m", "r", keys), "inner")
     return joined.select(*[F.col(f"m.{c}") for c in members.columns], F.col(f"r.{name}"))
 
 

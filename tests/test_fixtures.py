@@ -163,3 +163,14 @@ def test_incremental_state_equals_one_pass_and_is_written_back(spark, scratch):
     assert raw.where("examId IS NULL AND userId = 6").count() == 1
     assert raw.where("examId = -1 AND userId = 6").count() == 1
     assert len(state.versions()) == 2
+
+
+def test_fixture_c_through_the_sliced_and_split_path(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ranking, "HOT_MEMBERS", 1)
+    scores = spark.createDataFrame(
+        [(1, -1, 10), (2, -1, None), (3, -1, None), (4, -1, -1), (5, None, 99)],
+        "userId BIGINT, examId BIGINT, maxScore INT",
+    )
+    assert rows(ranking.leaderboard(scores)) == Counter([(1, 10, 1), (4, -1, 2), (2, 0, 3), (3, 0, 3)])

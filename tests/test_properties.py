@@ -109,3 +109,7 @@ def test_sliced_and_single_task_ranks_agree(spark, monkeypatch):
     monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
     assert rows(ranking.competition_rank(df, "score", partition_by=["g"])) == small
     assert rows(ranking.competition_rank(df, "score")) == flat_small
+    # Hot scores split from the rest: some scores are shared by more members.
+    monkeypatch.setattr(ranking, "HOT_MEMBERS", 7)
+    assert rows(ranking.competition_rank(df, "score", partition_by=["g"])) == small
+    assert rows(ranking.competition_rank(df, "score")) == flat_small
