@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from scoreboard.functions.columns import active_flag, shown_id
 from scoreboard.operators.best import is_practice, practice_only
-from scoreboard.operators.joins import bounded_broadcast
+from scoreboard.operators.joins import bounded_broadcast, split_hot_join
 from scoreboard.operators.merge import stale_rows
 from scoreboard.session import materialize
 
@@ -93,7 +93,7 @@ def user_progress(scores: DataFrame, problems: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_full", F.lit(1))
     )
-    flagged = scores.join(marks, ["problemId", "maxScore"], "left")
+    flagged = split_hot_join(scores, marks, ["problemId", "maxScore"], "left")
     return flagged.groupBy("userId").agg(
         F.count(F.lit(1)).cast(_LONG).alias("groups"),
         F.count("_full").cast(_LONG).alias("finished"),
@@ -135,7 +135,7 @@ def over_full_marks(scores: DataFrame, problems: DataFrame) -> DataFrame:
     """Best-score rows above a (non-NULL) full mark of their problem, with that mark."""
     marks = problems.where(F.col("defaultScore").isNotNull()).select("problemId", "defaultScore")
     return (
-        scores.join(marks, "problemId", "inner")
+        split_hot_join(scores, marks, ["problemId"])
         .where(F.col("maxScore") > F.col("defaultScore"))
         .select(*scores.columns, "defaultScore")
     )

@@ -19,3 +19,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     """
     written = materialize(df)
     return F.broadcast(written) if written.count() <= max_rows else written
+
+
+# A join key held by more rows of the large side than this is "hot".
+HOT_ROWS = 100_000
+
+
+def split_hot_join(
+    big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", hot_rows: int | None = None
+) -> DataFrame:
+    """Join ``big`` with ``small`` on ``on`` without sending a hot key to one task.
+
+    Keys that ``big`` holds more than ``hot_rows`` times are found with a
+    two-phase count; there are at most ``rows(big) / hot_rows`` of them. Rows
+    of ``big`` with a hot key join map-side against the (measured) rows of
+    ``small`` for those keys; only the other rows are shuffled for an
+    ordinary join. ``how`` is ``"inner"`` or ``"left"``.
+    """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    big = materialize(big)
+    hot_keys = materialize(
+        big.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(hot_rows)).select(*on)
+    )
+    hot_small = bounded_broadcast(small.join(F.broadcast(hot_keys), on, "left_semi"))
+    hot_part = big.join(F.broadcast(hot_keys), on, "left_semi").join(hot_small, on, how)
+    cold_part = big.join(F.broadcast(hot_keys), on, "left_anti").join(small, on, how)
+    return hot_part.unionByName(cold_part)

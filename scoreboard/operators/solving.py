@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard.functions.columns import active_flag
+from scoreboard.operators.joins import split_hot_join
 from scoreboard.session import materialize
 
 PAIR = ("problemId", "courseId")
@@ -40,10 +41,11 @@ def attach_full_mark(scores: DataFrame, problems: DataFrame) -> DataFrame:
     """Best-score rows with each catalogue row's defaultScore for their problem.
 
     Rows whose problem is not in the catalogue vanish; a problem imported
-    twice doubles its rows.
+    twice doubles its rows. A problem holding a large share of all rows
+    joins map-side (see :func:`~scoreboard.operators.joins.split_hot_join`).
     """
     marks = problems.select("problemId", "defaultScore")
-    return scores.join(marks, "problemId", "inner").select(*scores.columns, "defaultScore")
+    return split_hot_join(scores, marks, ["problemId"]).select(*scores.columns, "defaultScore")
 
 
 def full_marks_only(scored: DataFrame) -> DataFrame:

@@ -35,12 +35,11 @@ def test_leaderboard_has_no_unpartitioned_window_over_users(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_hot_problem_is_split_in_row_level_catalogue_joins(spark):
+def _skewed_scores(spark, n):
     from pyspark.sql import functions as F
 
     # Made-up best scores where one problem holds a third of all rows.
-    n = 300_000
-    scores = spark.range(n).select(
+    return spark.range(n).select(
         F.col("id").alias("userId"),
         F.when(F.col("id") % 3 == 0, F.lit(1000)).otherwise(F.col("id") % 5000).alias("problemId"),
         F.lit(-1).cast("bigint").alias("examId"),
@@ -48,7 +47,29 @@ def test_hot_problem_is_split_in_row_level_catalogue_joins(spark):
         (F.col("id") % 101).cast("int").alias("maxScore"),
         F.col("id").alias("submitId"),
     )
-    problems = spark.range(5001).select(F.col("id").alias("problemId"), F.lit(100).cast("int").alias("defaultScore"))
+
+
+def _catalogue(spark):
+    from pyspark.sql import functions as F
+
+    return spark.range(5001).select(F.col("id").alias("problemId"), F.lit(100).cast("int").alias("defaultScore"))
+
+
+def test_hot_problem_joins_map_side(spark, monkeypatch):
+    from scoreboard.operators import joins
+
+    n = 120_000
+    monkeypatch.setattr(joins, "HOT_ROWS", 10_000)
+    scores = _skewed_scores(spark, n)
+    joined = solving.attach_full_mark(scores, _catalogue(spark))
+    assert len(joined.collect()) == n
+    assert joined.where("problemId = 1000").count() == scores.where("problemId = 1000").count()
+    plan = _plan(joined)
+    assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_below_the_hot_threshold_adaptive_execution_splits_the_key(spark):
+    n = 270_000
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
@@ -59,7 +80,9 @@ def test_hot_problem_is_split_in_row_level_catalogue_joins(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        joined = solving.attach_full_mark(scores, problems)
+        # About 90k rows of problem 1000 stay below the hot threshold, so the
+        # rows are shuffled; the skewed partition is split at run time.
+        joined = solving.attach_full_mark(_skewed_scores(spark, n), _catalogue(spark))
         assert len(joined.collect()) == n
         assert "skew=true" in _plan(joined)
     finally:
