@@ -40,3 +40,9 @@ def test_quantiles_meet_the_rank_bounds(spark):
         assert s in present
         assert sum(1 for v in values if v < s) <= p * n + 0.01 * n
         assert sum(1 for v in values if v <= s) >= p * n - 0.01 * n
+
+
+def test_empty_leaderboard(spark):
+    empty = spark.createDataFrame([], "userId BIGINT, score BIGINT")
+    assert approx.approx_rank(empty).count() == 0
+    assert approx.score_quantiles(empty, [0.5]).count() == 0

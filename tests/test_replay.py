@@ -54,3 +54,15 @@ def test_one_pass_replay_equals_day_by_day(spark, scratch):
     assert [tuple(r) for r in replay.replay_daily_refreshes(spark, attempts, one_pass_table, log).collect()] == [
         tuple(r) for r in got.collect()
     ]
+
+
+def test_replay_of_no_attempts_writes_an_empty_log(spark, scratch):
+    attempts = spark.createDataFrame(
+        [],
+        "submitId BIGINT, userId BIGINT, problemId BIGINT, examId BIGINT, courseId BIGINT, resultScore INT, submittedAt TIMESTAMP",
+    )
+    table = ParquetTable(spark, f"{scratch}/t", schemas.RANKING_TABLE)
+    table.replace(spark.createDataFrame([(1, 5, 1)], schemas.RANKING_TABLE))
+    log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
+    assert replay.replay_daily_refreshes(spark, attempts, table, log).count() == 0
+    assert rows(table.read()) == rows(spark.createDataFrame([(1, 5, 1)], schemas.RANKING_TABLE))

@@ -97,3 +97,9 @@ def test_intermediate_scopes_are_per_thread(spark):
         worker.join()
         materialize(spark.range(3).toDF("y"))
     assert seen["df"].count() == 5
+
+
+def test_an_unwritten_stream_table_reads_empty(spark, scratch):
+    table = streaming.best_score_table(spark, f"{scratch}/nothing")
+    assert not table.exists()
+    assert streaming.read_best_scores(table).count() == 0
