@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from scoreboard.plans import jobs, reports
@@ -37,6 +38,9 @@ def _session() -> SparkSession:
     builder = SparkSession.builder.appName("scoreboard")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    # No web UI unless the operator asks for one (--conf spark.ui.enabled=true).
+    if SparkConf().get("spark.ui.enabled", None) is None:
+        builder = builder.config("spark.ui.enabled", "false")
     return builder.getOrCreate()
 
 
