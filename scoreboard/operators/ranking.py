@@ -162,16 +162,27 @@ def competition_rank(
     both the histogram and the join back read it.
     """
     groups = list(partition_by)
-    keys = [*groups, score]
     members = materialize(df.drop(name) if name in df.columns else df)
     ranked, rows = _ranked_histogram(members, score, groups)
-    if rows <= BROADCAST_ROWS:
-        return _attach_rank(members, F.broadcast(ranked.drop("users")), keys, name)
-    # Too many distinct scores to broadcast: split off the scores many members
-    # share, so that no shuffle partition receives a hot score's members.
+    return join_ranks(members, ranked, [*groups, score], rows, name)
+
+
+def join_ranks(
+    members: DataFrame, ranked: DataFrame, keys: list[str], ranked_rows: int, name: str = "rank", count: str = "users"
+) -> DataFrame:
+    """Attach ``name`` from a ranked histogram (with member counts) to its members.
+
+    Up to ``BROADCAST_ROWS`` histogram rows the whole histogram is broadcast.
+    Past that, scores shared by more than ``HOT_MEMBERS`` members (at most
+    members / ``HOT_MEMBERS`` rows, a proven bound) are broadcast and joined
+    map-side, and only the remaining members are shuffled, so no partition
+    receives a hot score.
+    """
+    if ranked_rows <= BROADCAST_ROWS:
+        return _attach_rank(members, F.broadcast(ranked.drop(count)), keys, name)
     ranked = materialize(ranked)
-    hot = F.broadcast(ranked.where(F.col("users") > F.lit(HOT_MEMBERS)).drop("users"))
-    cold = ranked.where(F.col("users") <= F.lit(HOT_MEMBERS)).drop("users")
+    hot = F.broadcast(ranked.where(F.col(count) > F.lit(HOT_MEMBERS)).drop(count))
+    cold = ranked.where(F.col(count) <= F.lit(HOT_MEMBERS)).drop(count)
     on_hot = _attach_rank(members, hot, keys, name)
     rest = members.alias("m").join(hot.alias("r"), _null_safe_on("m", "r", keys), "left_anti")
     return on_hot.unionByName(_attach_rank(rest, cold, keys, name))

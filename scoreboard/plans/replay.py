@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from scoreboard import schemas
 from scoreboard.functions.columns import shown_id
-from scoreboard.operators.ranking import BROADCAST_ROWS, ranked_histogram
+from scoreboard.operators.ranking import join_ranks, ranked_histogram
 from scoreboard.session import materialize, temporary_results
 from scoreboard.sources.tables import ParquetTable
 
@@ -96,7 +96,7 @@ def daily_histograms(totals: DataFrame, last_day) -> DataFrame:
     )
 
 
-def daily_tables(totals: DataFrame, ranked: DataFrame, prior: DataFrame, first, last) -> DataFrame:
+def daily_tables(totals: DataFrame, ranked: DataFrame, ranked_rows: int, prior: DataFrame, first, last) -> DataFrame:
     """userId, score, rank, day: the stored table after every day's upsert.
 
     A user's row on day d is their leaderboard row of that day once they have
@@ -110,8 +110,11 @@ def daily_tables(totals: DataFrame, ranked: DataFrame, prior: DataFrame, first,
         F.col("total").alias("score"),
         F.coalesce(F.date_sub(F.lead("day").over(per_user), 1), F.lit(last)).alias("_until"),
     )
-    fresh = spans.select("userId", "score", F.explode(F.sequence("day", "_until")).alias("day")).join(
-        ranked.select("day", "score", "rank"), ["day", "score"], "inner"
+    fresh = join_ranks(
+        spans.select("userId", "score", F.explode(F.sequence("day", "_until")).alias("day")),
+        ranked.select("day", "score", "users", "rank"),
+        ["day", "score"],
+        ranked_rows,
     )
     first_days = totals.groupBy("userId").agg(F.min("day").alias("_first"))
     waiting = (
@@ -147,9 +150,6 @@ def replay_log(
     totals = materialize(user_totals_by_day(submissions))
     ranked, hist_rows = ranked_histogram(daily_histograms(totals, last), "score", "users", ["day"])
     ranked = materialize(ranked)
-    # Users join the ranked histogram on (day, total); many share a hot pair,
-    # so it is broadcast when its measured size allows.
-    ranked_side = F.broadcast(ranked) if hist_rows <= BROADCAST_ROWS else ranked
     prior_rows = prior.select("userId", F.col("score").alias("_old_score"), F.col("rank").alias("_old_rank"))
     prior_count = prior.count()
 
@@ -170,9 +170,14 @@ def replay_log(
     )
 
     # Users on the leaderboard for the first time: new, or replacing a prior row.
-    arrivals = totals.where(F.col("prev_total").isNull()).join(
-        ranked_side.select("day", F.col("score").alias("total"), "rank"), ["day", "total"], "inner"
-    )
+    # Users join the ranked histogram on (day, total), where many can share a
+    # hot pair: join_ranks broadcasts it, or its hot pairs, by measured size.
+    arrivals = join_ranks(
+        totals.where(F.col("prev_total").isNull()).withColumnRenamed("total", "score"),
+        ranked.select("day", "score", "users", "rank"),
+        ["day", "score"],
+        hist_rows,
+    ).withColumnRenamed("score", "total")
     arrived = (
         arrivals.join(prior_rows, "userId", "left")
         .groupBy("day")
@@ -214,13 +219,16 @@ def replay_log(
     )
 
     if daily is not None:
-        daily.replace(daily_tables(totals, ranked_side, prior, first, last).repartitionByRange("day", "userId"))
+        daily.replace(daily_tables(totals, ranked, hist_rows, prior, first, last).repartitionByRange("day", "userId"))
 
     latest = Window.partitionBy("userId").orderBy(F.col("day").desc())
     final_totals = totals.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
-    final = final_totals.join(
-        ranked_side.where(F.col("day") == F.lit(last)).select(F.col("score").alias("total"), "rank"), "total", "inner"
-    ).select("userId", F.col("total").alias("score"), F.col("rank").cast(_LONG).alias("rank"))
+    final = join_ranks(
+        final_totals.select("userId", F.col("total").alias("score"), F.lit(last).alias("day")),
+        ranked.where(F.col("day") == F.lit(last)).select("day", "score", "users", "rank"),
+        ["day", "score"],
+        hist_rows,
+    ).select("userId", "score", F.col("rank").cast(_LONG).alias("rank"))
     return log, final
 
 

@@ -10,6 +10,14 @@ from scoreboard.sources.tables import ParquetTable
 from tests.helpers import rows
 
 
+def test_one_pass_replay_with_the_hot_score_split(spark, scratch, monkeypatch):
+    from scoreboard.operators import ranking
+
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ranking, "HOT_MEMBERS", 1)
+    test_one_pass_replay_equals_day_by_day(spark, scratch)
+
+
 def test_one_pass_replay_equals_day_by_day(spark, scratch):
     t = dt.datetime
     # Made-up attempts over five days, with a quiet day, late rows, a NULL
