@@ -1,0 +1 @@
+"""Reading and writing tables: declared-schema readers, versioned Parquet tables, JDBC tables."""
