@@ -17,7 +17,6 @@ from scoreboard.functions.columns import (
     max_score,
     representative_id,
     shown_exam,
-    shown_id,
 )
 from scoreboard.schemas import PRACTICE_EXAM_ID, SCORE_KEYS, UNGRADED_SCORE
 
