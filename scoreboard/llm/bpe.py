@@ -12,6 +12,7 @@ import functools
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +66,14 @@ class MergeTable:
         place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[place] == key, self.order[place], NO_RANK)
 
-    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols left of each (non-empty) piece: their number, and all ids in order."""
-        if not pieces:
+    def merge(self, raw: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols left of each piece: their number, and all ids in order.
+
+        ``raw`` holds the bytes of all pieces, ``lengths`` how many each has, at least one.
+        """
+        if not len(lengths):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        raw = np.frombuffer(b"".join(pieces), np.uint8)
-        symbol, word = self.first_ids[raw], np.repeat(np.arange(len(pieces)), lengths)
+        symbol, word = self.first_ids[raw], np.repeat(np.arange(len(lengths)), lengths)
         last = np.cumsum(lengths) - 1
         symbol[last] = self.last_ids[raw[last]]
         rank = np.full(len(symbol), NO_RANK, np.int32)
@@ -109,15 +111,37 @@ class MergeTable:
             rank[changed] = self.ranks(symbol[changed], symbol[changed + 1])
         word = np.concatenate([w for w, _ in done])
         symbol = np.concatenate([s for _, s in done])
-        return np.bincount(word, minlength=len(pieces)), symbol[np.argsort(word, kind="stable")]
+        return np.bincount(word, minlength=len(lengths)), symbol[np.argsort(word, kind="stable")]
+
+
+UNKNOWN, LETTER, NUMBER, SPACE, OTHER, UNASSIGNED = range(6)
+_CLASSES = np.zeros(0x110000, np.uint8)
+
+
+def classes(points: np.ndarray) -> np.ndarray:
+    """Class of each code point. Libraries may class an ``UNASSIGNED`` one otherwise."""
+    found = _CLASSES[points]
+    if not found.all():
+        for point in np.unique(points[found == UNKNOWN]).tolist():
+            kind = unicodedata.category(chr(point))
+            if point in range(9, 14) or point == 0x85 or kind in ("Zs", "Zl", "Zp"):
+                _CLASSES[point] = SPACE
+            else:
+                _CLASSES[point] = UNASSIGNED if kind == "Cn" else {"L": LETTER, "N": NUMBER}.get(kind[0], OTHER)
+        found = _CLASSES[points]
+    return found
 
 
-def unassigned(text: str) -> bool:
-    """Whether a character is unknown to this Python's Unicode tables; libraries may class it otherwise."""
-    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text)
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-#: How the lower-case word vocabulary cuts a word into pieces.
+def byte_widths(points: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of each code point."""
+    return 1 + (points > 0x7F) + (points > 0x7FF).astype(np.int64) + (points > 0xFFFF)
+
+
+#: How the lower-case word vocabulary cuts a word that has an apostrophe.
 WORD_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -146,35 +170,57 @@ class WordEncoder:
         made.no_padding()
         return made
 
-    def pieces(self, word: str) -> list[bytes] | None:
-        """The pieces of a word, or None if only the tokenizers library can tell them."""
-        if any(token in word for token in self.table.added) or unassigned(word):
-            return None
-        if word.isascii():
-            word = word.lower()
-        else:  # character by character: no letter depends on its neighbours
-            word = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-        return [piece.encode() for piece in WORD_PIECES.findall(word)]
-
     def encode_words(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of each word, and all ids in order."""
-        cut = [self.pieces(word.decode()) for word in new]
-        size, ids = self.table.merge([piece for own in cut if own for piece in own])
-        owner = np.repeat(np.arange(len(cut)), [len(own or ()) for own in cut])
-        length = np.bincount(owner, weights=size, minlength=len(cut)).astype(np.int64)
-        special = [i for i, own in enumerate(cut) if own is None]
-        if not special:
-            return length, ids
-        parts = np.split(ids, np.cumsum(length)[:-1])
-        for i in special:
-            parts[i] = np.array(self.library.encode(new[i].decode(), add_special_tokens=False).ids, np.int64)
-        return np.array([len(part) for part in parts], np.int64), np.concatenate(parts)
+        """Number of ids of each word, and all ids in order.
+
+        A word is cut where letters, digits and other characters meet, with
+        each digit alone. The few words with an apostrophe are cut by pattern.
+        Those with special strings or unassigned characters go to the
+        tokenizers library.
+        """
+        if not new:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        text = b" ".join(new).decode()
+        by_library = {i for i, w in enumerate(new) if any(t.encode() in w for t in self.table.added)} if any(
+            t in text for t in self.table.added
+        ) else set()
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = text.lower()
+        points = code_points(text)
+        kind, word = classes(points), np.cumsum(points == ord(" "))
+        by_library.update(np.unique(word[kind == UNASSIGNED]).tolist())
+        by_pattern = sorted(set(np.unique(word[points == ord("'")]).tolist()) - by_library)
+
+        real = kind != SPACE
+        if by_library or by_pattern:
+            real &= ~np.isin(word, [*by_library, *by_pattern])
+        width = byte_widths(points)
+        raw = np.frombuffer(text.encode(), np.uint8)[np.repeat(real, width)]
+        opens = real & ((kind == NUMBER) | np.concatenate([[True], ~real[:-1] | (kind[1:] != kind[:-1])]))
+        owner, size = word[opens], width[real]
+        size = np.add.reduceat(size, np.flatnonzero(opens[real])) if len(size) else size
+        if by_pattern:
+            lower = text.split(" ")
+            cut = [(i, piece.encode()) for i in by_pattern for piece in WORD_PIECES.findall(lower[i])]
+            raw = np.concatenate([raw, np.frombuffer(b"".join(piece for _, piece in cut), np.uint8)])
+            owner = np.concatenate([owner, np.array([i for i, _ in cut], np.int64)])
+            size = np.concatenate([size, np.array([len(piece) for _, piece in cut], np.int64)])
+        left, ids = self.table.merge(raw, size)
+        owner = np.repeat(owner, left)
+        if by_library:
+            own = {i: self.library.encode(new[i].decode(), add_special_tokens=False).ids for i in sorted(by_library)}
+            owner = np.concatenate([owner, np.repeat(list(own), list(map(len, own.values()))).astype(np.int64)])
+            ids = np.concatenate([ids, np.array(sum(own.values(), []), np.int64)])
+        if by_library or by_pattern:
+            ids = ids[np.argsort(owner, kind="stable")]
+        return np.bincount(owner, minlength=len(new)), ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text (null: none), and all ids in order."""
         counts, values = words.split(texts)
         code, own = words.distinct(values)
-        place = np.fromiter((self.known.get(word, -1) for word in own), np.int64, len(own))
+        place = np.fromiter(map(self.known.get, own, repeat(-1)), np.int64, len(own))
         missing = np.flatnonzero(place < 0)
         length, ids = self.encode_words([own[i] for i in missing])
         place[missing] = len(self.kept_length) + np.arange(len(missing))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 CHUNK = 6 << 20
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], column: str | int = "text", limit: int = CHUNK) -> Iterator[pa.RecordBatch]:
     """The batches cut into pieces of at most ``limit`` bytes of ``column``, or one row."""
     for batch in batches:
         if not batch.num_rows:
