@@ -8,6 +8,7 @@ before all have come once. Blocks are then joined to the draws by their index.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -182,3 +183,55 @@ def mix(documents: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     return placed.join(taken, "row", "left").select(
         F.col("order").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """The parts of a text from word ``from`` up to word ``to``; spans that touch stay one part."""
+    raw = text.encode()
+    places = [m.span() for m in re.finditer(WORD.encode(), raw)]
+    merged: list[list[int]] = []
+    for begin, end in sorted(spans):
+        if merged and merged[-1][1] >= begin:
+            merged[-1][1] = end
+        else:
+            merged.append([begin, end])
+    if merged == [[0, len(places)]]:
+        return text
+    return b"\n".join(raw[places[begin][0] : places[end - 1][1]] for begin, end in merged).decode()
+
+
+def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The mixed corpus, with the columns of ``documents``.
+
+    A document comes once for each pass that takes words of it, at most twice,
+    with the words taken as its text. Documents of which nothing is taken are
+    left out; so are those without words.
+    """
+    columns = documents.columns
+    size = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD)).cast("long")
+    whole = materialize(
+        documents.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(source_column).alias("source"),
+            size.alias("size"),
+            F.col(id_column).alias("order"),
+            F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"),
+        )
+    )
+    _, spans = take_words(whole.select("row", "source", "size", "order"))
+    taken = spans.groupBy("row", "pass").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+
+    @F.udf("string")
+    def cut(text, spans):
+        return cut_words(text, [tuple(span) for span in spans])
+
+    complete = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"]) == F.col("size")
+    part = F.when(~complete, F.col("spans"))
+    joined = whole.join(taken.withColumnRenamed("row", "_row"), F.col("row") == F.col("_row")).withColumn("part", part)
+    text = F.col("document").getField(text_column)
+    # Most documents are taken whole and need no cutting.
+    kept = joined.where("part is null").select("document.*")
+    trimmed = joined.where("part is not null").select(
+        *[(cut(text, "part") if c == text_column else F.col("document").getField(c)).alias(c) for c in columns]
+    )
+    return kept.unionByName(trimmed)

@@ -51,6 +51,7 @@ class Texts:
         self.texts = pc.fill_null(texts, "")
         self.measured: dict[str, np.ndarray] = {}
         self._words: tuple[np.ndarray, pa.Array] | None = None
+        self._codes: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.texts)
@@ -111,9 +112,22 @@ class Texts:
         self["n_lines"]
         return self.measured["n_dup_lines"]
 
+    def codes(self) -> np.ndarray:
+        """For each word the number of its distinct value in this batch."""
+        if self._codes is None:
+            self._codes = np.asarray(self.words()[1].dictionary_encode().indices)
+        return self._codes
+
+    def n_echo_words(self) -> np.ndarray:
+        """Words that repeat the word before them."""
+        counts, code = self.words()[0], self.codes()
+        same = np.concatenate([[False], code[1:] == code[:-1]])[: len(code)]
+        begin = words.starts(counts)[:-1]
+        same[begin[counts > 0]] = False
+        return self.total(same, counts)
+
     def n_repeat_words(self) -> np.ndarray:
-        counts, values = self.words()
-        code = np.asarray(values.dictionary_encode().indices)
+        counts, code = self.words()[0], self.codes()
         owner = np.repeat(np.arange(len(self)), counts)
         names = window_names(code, WINDOW)
         covered = np.zeros(len(code) + 1, np.int64)
@@ -139,7 +153,8 @@ RULES = (
     Rule("few words", lambda t: t["n_words"] < 20),
     Rule("repeated words", lambda t: 100 * t["n_repeat_words"] > 30 * t["n_words"]),
     Rule("symbols", lambda t: 10 * t["n_symbols"] > t["n_words"]),
-    Rule("repeated lines", lambda t: 10 * t["n_dup_lines"] > 3 * t["n_lines"]),
+    Rule("repeated lines", lambda t: (t["n_dup_lines"] > 3) & (10 * t["n_dup_lines"] > 3 * t["n_lines"])),
+    Rule("stuttered words", lambda t: 10 * t["n_echo_words"] > 3 * t["n_words"]),
     Rule("word length", lambda t: (t["word_chars"] < 2 * t["n_words"]) | (t["word_chars"] > 20 * t["n_words"])),
 )
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

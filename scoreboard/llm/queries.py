@@ -72,3 +72,11 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     to = _new_folder(spark, "archives")
     written = archives.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), to)
     return archives.read_archives(written, to)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
