@@ -7,7 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreboard.llm import archives, bpe, exact_dedup, mixing, near_duplicates, quality, token_counts, token_files
+from scoreboard.llm import (
+    archives,
+    bpe,
+    exact_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_bytes,
+    repeated_passages,
+    token_counts,
+    token_files,
+)
 from scoreboard.session import checkpoint_root
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -74,9 +85,11 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.read_archives(written, to)
 
 
-def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again."""
+    return repeated_bytes.remove_repeats(documents(spark, folder))
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that an earlier one holds."""
+    return repeated_passages.remove_repeats(documents(spark, folder))
