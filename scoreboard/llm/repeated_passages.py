@@ -24,6 +24,8 @@ from scoreboard.llm import words
 
 WINDOW = 20
 ROUNDS = 6
+#: Bytes of text parsed at once. Passages that repeat within a part are sent once.
+PART = 6 << 20
 #: Stands for a null identifier; such rows come last.
 NO_ID = (1 << 63) - 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -116,7 +118,11 @@ def merged_runs(*keys: np.ndarray, start: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
-SENT = "bucket int, id array<long>, tag array<int>, start array<int>, number array<int>, window array<long>, anchor array<int>"
+#: What a task sends to a bucket: documents, how many stretches of windows each has, and per stretch its
+#: first window and number of windows. Where windows are already known to repeat, none are listed.
+SENT = "bucket int, id array<long>, tag array<int>, stretches array<int>, start array<int>, number array<smallint>, window array<long>"
+#: Windows in a stretch, at most.
+LONGEST = 1 << 14
 
 
 def tagged(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -128,10 +134,10 @@ def tagged(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def find_repeats(rows: DataFrame, width: int = WINDOW) -> DataFrame:
     """``id``, ``tag`` and ``start``, ``number``: runs of windows that also start earlier."""
-    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.chunks(batches):
+        for batch in words.chunks(batches, limit=PART):
             counts, values = words.split(batch["text"])
             if not len(values):
                 continue
@@ -145,27 +151,27 @@ def find_repeats(rows: DataFrame, width: int = WINDOW) -> DataFrame:
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
 
             def packed(chosen: np.ndarray, compare: bool) -> pa.RecordBatch:
-                run = merged_runs(text[chosen], anchor[chosen], start=start[chosen])
+                run = merged_runs(text[chosen], anchor[chosen], chosen // LONGEST, start=start[chosen])
                 number = np.diff(np.concatenate([run, [len(chosen)]]))
                 order = np.argsort(bucket[chosen[run]], kind="stable")
                 run, number = run[order], number[order]
                 first = chosen[run]
-                place, at = np.unique(bucket[first], return_index=True)
-                entries = np.concatenate([at, [len(first)]])
+                own, to = text[first], bucket[first]
+                row = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
+                doc = np.flatnonzero(np.concatenate([[True], (to[1:] != to[:-1]) | (own[1:] != own[:-1])]))
+                entries, docs = np.append(row, len(first)), np.append(np.searchsorted(doc, row), len(doc))
                 sent = value[chosen[words.spans(run, number)]] if compare else value[:0]
                 inside = words.starts(number)[entries] if compare else np.zeros(len(entries), np.int64)
-                return pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(place, pa.int32()),
-                        lists(entries, ids[first], pa.int64()),
-                        lists(entries, tags[first], pa.int32()),
-                        lists(entries, start[first], pa.int32()),
-                        lists(entries, number, pa.int32()),
-                        lists(inside, sent.view(np.int64), pa.int64()),
-                        lists(entries, (anchor[first] >> np.uint64(32)).astype(np.uint32).view(np.int32), pa.int32()),
-                    ],
-                    names=["bucket", "id", "tag", "start", "number", "window", "anchor"],
-                )
+                columns = [
+                    pa.array(to[row], pa.int32()),
+                    lists(docs, ids[first[doc]], pa.int64()),
+                    lists(docs, tags[first[doc]], pa.int32()),
+                    lists(docs, np.diff(np.append(doc, len(first))), pa.int32()),
+                    lists(entries, start[first], pa.int32()),
+                    lists(entries, number, pa.int16()),
+                    lists(inside, sent.view(np.int64), pa.int64()),
+                ]
+                return pa.RecordBatch.from_arrays(columns, names=["bucket", *NAMES])
 
             # What repeats within the batch is settled here; only its earliest window goes on.
             if late.any():
@@ -174,12 +180,12 @@ def find_repeats(rows: DataFrame, width: int = WINDOW) -> DataFrame:
                 yield packed(np.flatnonzero(~late), compare=True)
 
     def compare(held: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
-        id_, tag, start, number, window, anchor = (np.concatenate([part[k] for part in held]) for k in NAMES)
+        id_, tag, each, start, number, window = (np.concatenate([part[k] for part in held]) for k in NAMES)
+        id_, tag, number = np.repeat(id_, each), np.repeat(tag, each), number.astype(np.int64)
         entry = np.repeat(np.arange(len(number)), number)
         inside = np.arange(len(entry)) - np.repeat(words.starts(number)[:-1], number)
-        key = window.view(np.uint64) + anchor.astype(np.uint64)[entry] * _B
         place = start[entry] + inside
-        late = np.flatnonzero(not_earliest(key, id_[entry], tag[entry], place))
+        late = np.flatnonzero(not_earliest(window, id_[entry], tag[entry], place))
         run = merged_runs(entry[late], start=place[late])
         return spans(id_[entry[late[run]]], tag[entry[late[run]]], place[late[run]], np.diff(np.concatenate([run, [len(late)]])))
 
@@ -189,7 +195,8 @@ def find_repeats(rows: DataFrame, width: int = WINDOW) -> DataFrame:
             for i in range(batch.num_rows):
                 row = {k: np.asarray(batch[k][i].values) for k in NAMES}
                 if not len(row["window"]):
-                    yield spans(row["id"], row["tag"], row["start"], row["number"])
+                    id_, tag = np.repeat(row["id"], row["stretches"]), np.repeat(row["tag"], row["stretches"])
+                    yield spans(id_, tag, row["start"], row["number"])
                     continue
                 if batch["bucket"][i].as_py() != bucket and held:
                     yield compare(held)
@@ -203,7 +210,7 @@ def find_repeats(rows: DataFrame, width: int = WINDOW) -> DataFrame:
     return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "id long, tag int, start int, number int")
 
 
-NAMES = ("id", "tag", "start", "number", "window", "anchor")
+NAMES = ("id", "tag", "stretches", "start", "number", "window")
 
 
 def spans(id_: np.ndarray, tag: np.ndarray, start: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
