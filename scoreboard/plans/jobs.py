@@ -30,7 +30,7 @@ from scoreboard import schemas
 from scoreboard.operators import best, diagnostics, ranking, row_ids, solving
 from scoreboard.operators.merge import upsert
 from scoreboard.session import temporary_results
-from scoreboard.sources.jdbc import JdbcTarget
+from scoreboard.sources.jdbc import KEY_SLICES, JdbcTarget
 from scoreboard.sources.readers import SourceTables
 from scoreboard.sources.sinks import ResultTable
 from scoreboard.sources.tables import ParquetTable
@@ -311,11 +311,11 @@ def seed_best_scores_jdbc(submissions: DataFrame, target: JdbcTarget, table: str
     """
     target.create_if_absent(table, schemas.USER_PROBLEM_SCORE, keys=("Id",))
     target.replace(numbered_best_scores(submissions), table, keyed=True)
-    return target.read(table, schemas.USER_PROBLEM_SCORE)
+    return target.read(table, schemas.USER_PROBLEM_SCORE, partition_column="Id", num_partitions=KEY_SLICES)
 
 
 def refresh_leaderboard_jdbc(scores: DataFrame, target: JdbcTarget, table: str = "rankingtable") -> DataFrame:
     """Upsert the fresh leaderboard into a database-held table atomically; returns it read back."""
     target.create_if_absent(table, schemas.RANKING_TABLE, keys=RANKING_KEYS)
     target.upsert(ranking.leaderboard(scores), table, RANKING_KEYS)
-    return target.read(table, schemas.RANKING_TABLE)
+    return target.read(table, schemas.RANKING_TABLE, partition_column=RANKING_KEYS[0], num_partitions=KEY_SLICES)

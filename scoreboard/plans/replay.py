@@ -232,6 +232,9 @@ def replay_log(
     return log, final
 
 
+STARTED = T.StructType([T.StructField("version", T.LongType())])
+
+
 def daily_table(spark: SparkSession, root: str) -> ParquetTable:
     """A table for the stored leaderboard after every day, partitioned by day."""
     return ParquetTable(spark, root, DAILY_TABLES, partition_by=("day",))
@@ -251,17 +254,24 @@ def replay_daily_refreshes(
     rank), top_score (highest total that day). The log is written to
     ``log_table``, the table after the last day's upsert to ``table`` and,
     when ``daily`` is given (see :func:`daily_table`), the table as it stood
-    after every day to ``daily``, one partition per day, in one write. A rerun
-    finds a written log and returns it.
+    after every day to ``daily``, one partition per day, in one write.
+
+    The log is written last. A rerun that finds one returns it; after an
+    interruption it starts again from the table as it was before the first try,
+    whose version is kept beside the log.
     """
     if log_table.exists():
         return log_table.read().orderBy("day")
     from scoreboard.operators.merge import upsert
 
     table.create_if_absent()
-    before = table.current_version()
+    started = ParquetTable(spark, f"{log_table.root}-started", STARTED)
+    if not started.exists():
+        started.replace(spark.createDataFrame([(table.current_version(),)], STARTED))
+    before = started.read().first()["version"]
     with temporary_results(spark):
         log, final = replay_log(spark, submissions, table.read(before), daily)
-        log_table.replace(log)
+        log = materialize(log)
         table.write_version(upsert(table.read(before), final, ["userId"]))
+        log_table.replace(log)
     return log_table.read().orderBy("day")

@@ -9,7 +9,13 @@ table); a replayed batch appends the same values again, which changes
 nothing; and every ``compact_every`` batches the folded result becomes the
 new base.
 
-Folders are named ``changes/batch-<id>-<random>``; a folder counts once its
+Every streaming query, told apart by the id in its checkpoint, writes to a
+``run-<n>-<query id>`` folder of its own, and readers take the newest run. A
+stream with a new checkpoint counts its batches from 0 and reads all attempts
+again, so nothing of the earlier run may be mixed in: that is how a score goes
+down. Until the new run has caught up, the table holds what it has read so far.
+
+Folders in a run are named ``changes/batch-<id>-<random>``; a folder counts once its
 write committed (Spark's ``_SUCCESS`` marker). A small ``compactions`` table
 records which batch the current base covers. Change folders this object
 folded into a base in the same run are removed; nothing else is.
@@ -31,6 +37,7 @@ RAW_BEST_SCORES = schemas.RAW_BEST_SCORES
 COMPACTIONS = T.StructType(
     [T.StructField("base_version", T.LongType()), T.StructField("through_batch", T.LongType())]
 )
+_RUN = re.compile(r"^run-(\d+)-(.+)$")
 _CHANGE = re.compile(r"^batch-(\d+)-[0-9a-f]+$")
 
 
@@ -48,9 +55,27 @@ class BestScoreLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
-        self.base = ParquetTable(spark, f"{self.root}/base", RAW_BEST_SCORES, keep_written=2)
-        self.compactions = ParquetTable(spark, f"{self.root}/compactions", COMPACTIONS, keep_written=2)
         self._appended: list[str] = []
+        self._open("run-000000-none")
+        self._open_newest()
+
+    def _open(self, run: str) -> None:
+        """Work on the tables of one run."""
+        if getattr(self, "run", None) == run:
+            return
+        self.run, self.home = run, f"{self.root}/{run}"
+        self.base = ParquetTable(self.spark, f"{self.home}/base", RAW_BEST_SCORES, keep_written=2)
+        self.compactions = ParquetTable(self.spark, f"{self.home}/compactions", COMPACTIONS, keep_written=2)
+
+    def _open_newest(self) -> tuple[int, str] | None:
+        """Turn to the newest run; its number and query id, or None before the first."""
+        fs, root = self._fs(self.root)
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        runs = sorted((int(m[1]), m[2], m[0]) for m in map(_RUN.match, names) if m)
+        if not runs:
+            return None
+        self._open(runs[-1][2])
+        return runs[-1][:2]
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -58,7 +83,7 @@ class BestScoreLog:
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
     def _changes(self) -> list[tuple[int, str]]:
-        fs, root = self._fs(f"{self.root}/changes")
+        fs, root = self._fs(f"{self.home}/changes")
         if not fs.exists(root):
             return []
         jvm = self.spark.sparkContext._jvm
@@ -76,10 +101,12 @@ class BestScoreLog:
         return (None, -1) if row is None else (int(row["base_version"]), int(row["through_batch"]))
 
     def exists(self) -> bool:
+        self._open_newest()
         return self.base.exists() or bool(self._changes())
 
     def read(self) -> DataFrame:
         """Current raw best scores: the base folded with every later change folder."""
+        self._open_newest()
         version, through = self._covered()
         parts = [self.base.read(version)] if version is not None else []
         paths = [path for batch, path in self._changes() if batch > through]
@@ -92,9 +119,15 @@ class BestScoreLog:
             rows = rows.unionByName(extra)
         return fold(rows) if paths else rows
 
-    def append(self, changed: DataFrame, batch_id: int) -> None:
-        """Record a batch's changed groups; fold into a new base every ``compact_every`` batches."""
-        path = f"{self.root}/changes/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    def append(self, changed: DataFrame, batch_id: int, query_id: str = "direct") -> None:
+        """Record a batch's changed groups; fold into a new base every ``compact_every`` batches.
+
+        ``query_id`` is the streaming query's; one not seen last begins a new run.
+        """
+        newest = self._open_newest()
+        if newest is None or newest[1] != query_id:
+            self._open(f"run-{newest[0] + 1 if newest else 1:06d}-{query_id}")
+        path = f"{self.home}/changes/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         changed.select(*RAW_BEST_SCORES.fieldNames()).write.parquet(path)
         self._appended.append(path)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:

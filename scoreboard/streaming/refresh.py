@@ -113,7 +113,7 @@ def stream_leaderboard(target: ResultTable) -> Step:
 def _apply_batch(target: BestScoreLog, steps: Sequence[Step]) -> Callable[[DataFrame, int], None]:
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        target.append(changed, batch_id)
+        target.append(changed, batch_id, spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct")
         if steps:
             scores = read_best_scores(target).cache()
             try:

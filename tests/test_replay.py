@@ -74,3 +74,29 @@ def test_replay_of_no_attempts_writes_an_empty_log(spark, scratch):
     log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
     assert replay.replay_daily_refreshes(spark, attempts, table, log).count() == 0
     assert rows(table.read()) == rows(spark.createDataFrame([(1, 5, 1)], schemas.RANKING_TABLE))
+
+
+def test_an_interrupted_replay_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+    at = dt.datetime(2026, 9, 1, 8)
+    attempts = spark.createDataFrame(
+        [(1, 1, 10, None, 1, 50, at), (2, 2, 10, None, 1, 70, at + dt.timedelta(days=1))],
+        "submitId BIGINT, userId BIGINT, problemId BIGINT, examId BIGINT, courseId BIGINT, resultScore INT, submittedAt TIMESTAMP",
+    )
+    prior = spark.createDataFrame([(2, 5, 1)], schemas.RANKING_TABLE)
+    table = ParquetTable(spark, f"{scratch}/board", schemas.RANKING_TABLE)
+    log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
+    table.replace(prior)
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    for broken, method in ((table, "write_version"), (log, "replace")):
+        with monkeypatch.context() as patch:
+            patch.setattr(broken, method, fail)
+            try:
+                replay.replay_daily_refreshes(spark, attempts, table, log)
+            except OSError:
+                assert not log.exists()
+    found = replay.replay_daily_refreshes(spark, attempts, table, log)
+    assert [(r.rows, r.new_users, r.changed) for r in found.collect()] == [(2, 1, 0), (2, 0, 2)]
+    assert rows(table.read()) == rows(spark.createDataFrame([(2, 70, 1), (1, 50, 2)], schemas.RANKING_TABLE))

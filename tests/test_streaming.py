@@ -103,3 +103,24 @@ def test_an_unwritten_stream_table_reads_empty(spark, scratch):
     table = streaming.best_score_table(spark, f"{scratch}/nothing")
     assert not table.exists()
     assert streaming.read_best_scores(table).count() == 0
+
+
+def test_a_new_checkpoint_starts_over_so_scores_can_fall(spark, scratch):
+    submissions, _, _ = fixture_a(spark)
+    table = streaming.best_score_table(spark, f"{scratch}/best", compact_every=2)
+
+    def run(df, name, files):
+        for i in range(files):
+            _land(df.where(f"submitId % {files} = {i}"), f"{scratch}/{name}", str(i))
+        source = streaming.submissions_stream(spark, f"{scratch}/{name}", max_files_per_trigger=1)
+        streaming.run_available(
+            streaming.stream_best_scores(source, table, f"{scratch}/checkpoint-{name}", available_now=True)
+        )
+        assert rows(streaming.read_best_scores(table)) == rows(best.best_scores(df))
+
+    run(submissions, "first", 4)
+    lower = submissions.selectExpr(
+        "submitId", "if(submitId = 14, 99L, userId) userId", "problemId", "examId", "courseId", "resultScore - 10 resultScore"
+    )
+    run(lower, "corrected", 1)  # before the next compaction
+    run(lower, "again", 4)  # and after it
