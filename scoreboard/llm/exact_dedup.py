@@ -56,8 +56,10 @@ def find_copies(
     part = F.lit(0)
     if common:
         part = F.when(digest.isin(common), F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")).otherwise(part)
-    ranged = rows.withColumn("part", part).repartitionByRange("content", "part")
-    neighbours = Window.partitionBy("content", "part").orderBy(F.col("id").asc_nulls_last())
+    # Splitters are sampled keys: the start of the text and a checksum, so that they stay small for long texts.
+    keys = {"opening": F.substring("content", 1, 32), "digest": digest, "part": part}
+    ranged = rows.withColumns(keys).repartitionByRange(*keys)
+    neighbours = Window.partitionBy(*keys, "content").orderBy(F.col("id").asc_nulls_last())
     whole = neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = ranged.select(
         "id",
