@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer text is worked on alone.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str | int = "text", limit: int = CHUNK) -> Iterator[pa.RecordBatch]:
