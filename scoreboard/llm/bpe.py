@@ -283,7 +283,8 @@ def encode_documents(
     kind = dict(rows.dtypes)["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(shipped.value)
+        # Made for each task: a worker that goes on to other work must not keep its memory.
+        own = WordEncoder(shipped.value)
         for batch in words.chunks(batches):
             counts, ids = own.encode(batch["text"])
             decoded, listed = own.decode(counts, ids), own.listed(counts, ids)
