@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreboard.functions import columns as cols
-from scoreboard.operators import approx, best, diagnostics, ranking, row_ids, solving
+from scoreboard.operators import approx, attempts, best, diagnostics, ranking, row_ids, solving
 from scoreboard.sources.readers import SourceTables
 
 # ---------------------------------------------------------------------------
@@ -546,3 +546,98 @@ def problem_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per problem: best-score rows, full-mark rows, ungraded rows, users and solve rate."""
     tables = SourceTables(spark, source_dir)
     return diagnostics.problem_difficulty(best.best_scores(tables.submissions()), tables.problems())
+
+
+# ---------------------------------------------------------------------------
+# Single attempts
+# ---------------------------------------------------------------------------
+
+ATTEMPTS_TO_FULL_MARK_SQL = """
+WITH a AS (
+    SELECT userId, problemId, examId, courseId, submitId, MIN(submittedAt) AS first_at, MAX(resultScore) AS score
+    FROM submissions WHERE userId IS NOT NULL GROUP BY ALL
+), n AS (
+    SELECT *, MAX(score) OVER (PARTITION BY userId, problemId, examId, courseId) AS best,
+           ROW_NUMBER() OVER (PARTITION BY userId, problemId, examId, courseId ORDER BY first_at, submitId) AS number
+    FROM a
+), g AS (
+    SELECT problemId, best, MIN(number) FILTER (WHERE score = best) AS needed
+    FROM n GROUP BY userId, problemId, examId, courseId, best
+), d AS (
+    SELECT *, EXISTS (SELECT 1 FROM problems p WHERE p.problemId = g.problemId AND p.defaultScore = g.best) AS done FROM g
+)
+SELECT problemId, COUNT(*) AS tried, COUNT(*) FILTER (WHERE done) AS finished,
+       COUNT(*) FILTER (WHERE done AND needed = 1) AS first_try,
+       AVG(needed) FILTER (WHERE done) AS mean_attempts, MEDIAN(needed) FILTER (WHERE done) AS median_attempts
+FROM d GROUP BY problemId
+"""
+
+
+def attempts_to_full_mark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per problem: how many attempts a full mark takes, and how many users never get it."""
+    tables = SourceTables(spark, source_dir)
+    return attempts.attempts_to_full_mark(tables.submissions_with_time(), tables.problems())
+
+
+LANGUAGE_SOLVE_RATES_SQL = r"""
+WITH s AS (
+    SELECT *, regexp_replace(lower(language),
+        '[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]', '', 'g') AS name
+    FROM submissions
+), g AS (
+    SELECT name, problemId, MAX(resultScore) AS best FROM s GROUP BY userId, problemId, examId, courseId, name
+), d AS (
+    SELECT name, EXISTS (SELECT 1 FROM problems p WHERE p.problemId = g.problemId AND p.defaultScore = g.best) AS done FROM g
+)
+SELECT name AS language, COUNT(*) AS tried, COUNT(*) FILTER (WHERE done) AS finished,
+       COUNT(*) FILTER (WHERE done) / COUNT(*)::DOUBLE AS solve_rate
+FROM d GROUP BY name
+"""
+
+
+def language_solve_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per programming language, however it was typed: tried and finished groups and their ratio."""
+    tables = SourceTables(spark, source_dir)
+    return attempts.language_solve_rates(tables.submissions_with_language(), tables.problems())
+
+
+TEST_CASE_REPORT_SQL = """
+WITH j AS (SELECT DISTINCT submitId, problemId, testScores FROM submissions WHERE testScores IS NOT NULL),
+t AS (
+    SELECT problemId, UNNEST(testScores) AS points, UNNEST(range(1, len(testScores) + 1)) AS test_no,
+           len(list_filter(testScores, lambda x: COALESCE(x, 0) <= 0)) AS failures
+    FROM j
+)
+SELECT problemId, CAST(test_no AS INTEGER) AS test_no, COUNT(*) AS judged, COUNT(*) FILTER (WHERE points > 0) AS passed,
+       COUNT(*) FILTER (WHERE points > 0) / COUNT(*)::DOUBLE AS pass_rate,
+       COUNT(*) FILTER (WHERE COALESCE(points, 0) <= 0 AND failures = 1) AS only_failure
+FROM t GROUP BY problemId, test_no
+"""
+
+
+def test_case_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per problem and test case: how often it is passed, and how often it alone fails."""
+    return attempts.test_case_report(SourceTables(spark, source_dir).test_scores())
+
+
+REJUDGE_EFFECTS_SQL = """
+WITH c AS (
+    SELECT *, changeId = MAX(changeId) OVER (PARTITION BY submitId) AS stands
+    FROM submission_changes WHERE kind <> 'delete'
+), g AS (
+    SELECT userId, problemId, examId, courseId, COALESCE(MAX(resultScore), -1) AS stored_max,
+           COALESCE(MAX(resultScore) FILTER (WHERE stands), -1) AS corrected_max
+    FROM c GROUP BY userId, problemId, examId, courseId
+)
+SELECT COALESCE(userId, 0) AS userId, problemId, COALESCE(examId, -1) AS examId, COALESCE(courseId, 0) AS courseId,
+       stored_max, corrected_max,
+       (SELECT MIN(submitId) FROM c WHERE c.userId IS NOT DISTINCT FROM g.userId AND c.problemId = g.problemId
+        AND c.examId IS NOT DISTINCT FROM g.examId AND c.courseId IS NOT DISTINCT FROM g.courseId
+        AND c.resultScore = g.stored_max) AS submitId
+FROM g WHERE stored_max <> corrected_max
+"""
+
+
+def rejudge_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best scores that rest on a score which a later rejudge replaced."""
+    return attempts.rejudge_effects(SourceTables(spark, source_dir).submission_changes())

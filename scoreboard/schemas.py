@@ -33,6 +33,22 @@ SUBMISSIONS_WITH_TIME = T.StructType(
     SUBMISSIONS.fields + [T.StructField("submittedAt", T.TimestampType())]
 )
 
+SUBMISSIONS_WITH_LANGUAGE = T.StructType(SUBMISSIONS.fields + [T.StructField("language", T.StringType())])
+
+# Points for each test case of a judged attempt.
+TEST_SCORES = T.StructType(
+    [
+        T.StructField("submitId", T.LongType()),
+        T.StructField("problemId", T.LongType()),
+        T.StructField("testScores", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+# What became of the attempts: submitted, rejudged, deleted.
+SUBMISSION_CHANGES = T.StructType(
+    [T.StructField("changeId", T.LongType()), T.StructField("kind", T.StringType())] + SUBMISSIONS.fields
+)
+
 PROBLEMS = T.StructType(
     [
         T.StructField("problemId", T.LongType()),

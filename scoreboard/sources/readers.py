@@ -147,6 +147,15 @@ class SourceTables:
     def submissions_with_time(self) -> DataFrame:
         return read_submissions_with_time(self.spark, self.path("submissions"))
 
+    def submissions_with_language(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("submissions"), schemas.SUBMISSIONS_WITH_LANGUAGE)
+
+    def test_scores(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("submissions"), schemas.TEST_SCORES)
+
+    def submission_changes(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("submission_changes"), schemas.SUBMISSION_CHANGES)
+
     def problems(self) -> DataFrame:
         return read_problems(self.spark, self.path("problems"))
 

@@ -11,7 +11,7 @@ import pytest
 
 from scoreboard.plans import reports
 
-TABLES = ("submissions", "problems", "courseproblems", "prior_solve_stats", "prior_rankings")
+TABLES = ("submissions", "submission_changes", "problems", "courseproblems", "prior_solve_stats", "prior_rankings")
 ORDERED = {"leaderboard_from_submissions", "order_by_score", "leaderboard_top_k"}
 
 PAIRS = {
@@ -58,6 +58,10 @@ PAIRS = {
     "solve_stats_changes": reports.SOLVE_STATS_CHANGES_SQL,
     "rejudged_attempts": reports.REJUDGED_ATTEMPTS_SQL,
     "problem_difficulty": reports.PROBLEM_DIFFICULTY_SQL,
+    "attempts_to_full_mark": reports.ATTEMPTS_TO_FULL_MARK_SQL,
+    "language_solve_rates": reports.LANGUAGE_SOLVE_RATES_SQL,
+    "test_case_report": reports.TEST_CASE_REPORT_SQL,
+    "rejudge_effects": reports.REJUDGE_EFFECTS_SQL,
 }
 
 
