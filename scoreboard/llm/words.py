@@ -29,6 +29,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str | int = "text", limit:
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow would keep what it has freed, and the worker take it along into later tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
