@@ -11,14 +11,14 @@ from scoreboard.session import materialize
 BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` written once, hinted for broadcast if it has at most ``max_rows`` rows.
 
     Past the bound the side is returned without a hint, and the join shuffles
     both sides (adaptive execution still splits skewed partitions).
     """
     written = materialize(df)
-    return F.broadcast(written) if written.count() <= max_rows else written
+    return F.broadcast(written) if written.count() <= (BROADCAST_ROWS if max_rows is None else max_rows) else written
 
 
 # A join key held by more rows of the large side than this is "hot".
@@ -30,12 +30,17 @@ def split_hot_join(
 ) -> DataFrame:
     """Join ``big`` with ``small`` on ``on`` without sending a hot key to one task.
 
-    Keys that ``big`` holds more than ``hot_rows`` times are found with a
+    ``small`` is counted first and broadcast if it has at most
+    ``BROADCAST_ROWS`` rows; ``big`` is then neither written nor shuffled.
+    Otherwise, keys that ``big`` holds more than ``hot_rows`` times are found with a
     two-phase count; there are at most ``rows(big) / hot_rows`` of them. Rows
     of ``big`` with a hot key join map-side against the (measured) rows of
     ``small`` for those keys; only the other rows are shuffled for an
     ordinary join. ``how`` is ``"inner"`` or ``"left"``.
     """
+    small = materialize(small)
+    if small.count() <= BROADCAST_ROWS:
+        return big.join(F.broadcast(small), on, how)
     hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     big = materialize(big)
     hot_keys = materialize(

@@ -60,6 +60,7 @@ def test_hot_problem_joins_map_side(spark, monkeypatch):
 
     n = 120_000
     monkeypatch.setattr(joins, "HOT_ROWS", 10_000)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_000)  # the catalogue has more
     scores = _skewed_scores(spark, n)
     joined = solving.attach_full_mark(scores, _catalogue(spark))
     assert len(joined.collect()) == n
@@ -68,7 +69,16 @@ def test_hot_problem_joins_map_side(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan and "Union" in plan
 
 
-def test_below_the_hot_threshold_adaptive_execution_splits_the_key(spark):
+def test_small_catalogue_is_broadcast_and_the_scores_are_not_written(spark):
+    scores = _skewed_scores(spark, 1_000)
+    plan = _plan(solving.attach_full_mark(scores, _catalogue(spark)))
+    assert "BroadcastHashJoin" in plan and "Range (0, 1000" in plan
+
+
+def test_below_the_hot_threshold_adaptive_execution_splits_the_key(spark, monkeypatch):
+    from scoreboard.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_000)  # the catalogue has more
     n = 270_000
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
