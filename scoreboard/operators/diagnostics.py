@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from scoreboard.functions.columns import active_flag, shown_id
 from scoreboard.operators.best import is_practice, practice_only
-from scoreboard.operators.joins import bounded_broadcast, split_hot_join
+from scoreboard.operators.joins import bounded_broadcast, rows_without_match, split_hot_join
 from scoreboard.operators.merge import stale_rows
 from scoreboard.session import materialize
 
@@ -102,33 +102,14 @@ def user_progress(scores: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def unlisted_scores(scores: DataFrame, course_problems: DataFrame) -> DataFrame:
-    """Best-score rows that no active listing offers (same problem and course).
-
-    The pairs are decided on distinct (problem, course) values first; the
-    best scores then only meet the (measured, usually small) set of unlisted
-    pairs, so a problem holding a third of all rows is never shuffled to one
-    task. The best scores are written once, as both steps read them.
-    """
-    listed = (
-        course_problems.where(active_flag(course_problems, "isActive")).select("problemId", "courseId").distinct()
-    )
-    scores = materialize(scores)
-    pairs = scores.select("problemId", "courseId").distinct()
-    unlisted = bounded_broadcast(pairs.join(listed, ["problemId", "courseId"], "left_anti"))
-    return scores.join(unlisted, ["problemId", "courseId"], "left_semi").select(*scores.columns)
+    """Best-score rows that no active listing offers (same problem and course)."""
+    listed = course_problems.where(active_flag(course_problems, "isActive"))
+    return rows_without_match(scores, listed, ["problemId", "courseId"])
 
 
 def orphan_problem_scores(scores: DataFrame, problems: DataFrame) -> DataFrame:
-    """Best-score rows whose problem is missing from the catalogue.
-
-    Decided on distinct problem ids first, like :func:`unlisted_scores`. The
-    best scores are written once, as both steps read them.
-    """
-    known = problems.select("problemId").distinct()
-    scores = materialize(scores)
-    tried = scores.select("problemId").distinct()
-    orphans = bounded_broadcast(tried.join(known, "problemId", "left_anti"))
-    return scores.join(orphans, "problemId", "left_semi").select(*scores.columns)
+    """Best-score rows whose problem is missing from the catalogue."""
+    return rows_without_match(scores, problems, ["problemId"])
 
 
 def over_full_marks(scores: DataFrame, problems: DataFrame) -> DataFrame:

@@ -50,3 +50,19 @@ def split_hot_join(
     hot_part = big.join(F.broadcast(hot_keys), on, "left_semi").join(hot_small, on, how)
     cold_part = big.join(F.broadcast(hot_keys), on, "left_anti").join(small, on, how)
     return hot_part.unionByName(cold_part)
+
+
+def rows_without_match(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``big`` whose key is not among those of ``small``.
+
+    Keys of ``small`` are counted first and broadcast if there are at most
+    ``BROADCAST_ROWS``. Otherwise ``big`` is written once and the unmatched
+    keys are decided on its distinct ones, so that a key holding a third of
+    all rows is never shuffled to one task.
+    """
+    known = materialize(small.select(*on).distinct())
+    if known.count() <= BROADCAST_ROWS:
+        return big.join(F.broadcast(known), on, "left_anti").select(*big.columns)
+    big = materialize(big)
+    unmatched = bounded_broadcast(big.select(*on).distinct().join(known, on, "left_anti"))
+    return big.join(unmatched, on, "left_semi").select(*big.columns)

@@ -101,3 +101,14 @@ def test_below_the_hot_threshold_adaptive_execution_splits_the_key(spark, monkey
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_rows_without_match_are_the_same_on_both_paths(spark, monkeypatch):
+    from scoreboard.operators import joins
+
+    scores, known = _skewed_scores(spark, 3_000), _catalogue(spark).where("problemId % 2 = 0")
+    few = joins.rows_without_match(scores, known, ["problemId"])
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    many = joins.rows_without_match(scores, known, ["problemId"])
+    assert few.count() == scores.where("problemId % 2 = 1").count()
+    assert sorted(few.collect()) == sorted(many.collect())
