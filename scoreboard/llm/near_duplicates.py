@@ -254,13 +254,11 @@ def group_near_copies(
     are linked like any other. Null identifiers count as the largest.
     """
 
-    @F.pandas_udf("long")
-    def fingerprint(texts):
-        parts = words.chunks([pa.RecordBatch.from_pydict({"text": pa.Array.from_pandas(texts, type=pa.string())})])
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        parts = words.chunks([pa.RecordBatch.from_arrays([texts], ["text"])])
         found = [fingerprints(part["text"], shingle) for part in parts]
-        import pandas as pd
-
-        return pd.Series(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))
+        return pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))
 
     columns = [
         F.monotonically_increasing_id().alias("row"),
