@@ -10,6 +10,10 @@ together by anchor and indexed: the suffixes are sorted, the Burrows-Wheeler
 transform is compressed to its runs, and the length of the longest match is
 measured at the runs' ends only. Between them it falls by one from byte to byte,
 which gives the matching statistics of the whole text.
+
+A short string that very many texts hold can be the anchor of any number of
+stretches. Those don't meet in one task: each of their windows is compared with
+the others by a hash of its bytes.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ WIDTH = 400
 ANCHOR = 64
 #: Bytes of text hashed, and indexed, at once.
 PART, INDEXED = 2 << 20, 2 << 20
+#: Texts whose anchors are counted first, and how many of them make an anchor a common one.
+SAMPLED, COMMON = 4000, 20
 #: What is known of a stretch: nothing yet; repeats, shown for comparison; repeats.
 OPEN, SHOWN, REPEATS = 0, 1, 2
 BASE = 0x9E3779B97F4A7C15
@@ -71,6 +77,45 @@ def stretches(raw: np.ndarray, text: np.ndarray, width: int, anchor: int) -> tup
     return first, number, grams[place], content
 
 
+def window_hashes(raw: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the window at each ``start``; equal windows have equal ones in all texts."""
+    up, down, random = _powers(1 << max(22, len(raw).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(random[raw] * up[: len(raw)], dtype=np.uint64)])
+    return mixed((sums[start + width] - sums[start]) * down[start])
+
+
+def seen_again(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which names occur more than once, and where each of those stands first."""
+    _, first, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    return times[which] > 1, first[times > 1]
+
+
+def chained(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Runs of windows in order, with those that follow one another in a text as one run."""
+    if not len(found["start"]):
+        return found
+    start, number = found["start"], found["number"]
+    fresh = np.concatenate([[True], start[1:] != start[:-1] + number[:-1]])
+    for name in ("id", "tag"):
+        fresh[1:] |= found[name][1:] != found[name][:-1]
+    run = np.flatnonzero(fresh)
+    return {key: value[run] for key, value in found.items()} | {"number": np.add.reduceat(number, run)}
+
+
+def common_anchors(rows: DataFrame, width: int, anchor: int) -> np.ndarray:
+    """Anchors that many texts of a sample hold. They decide where work is done, never the result."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.chunks(batches, limit=PART):
+            for text in words.as_bytes(batch["text"]):
+                name = stretches(np.frombuffer(text, np.uint8), np.zeros(len(text), np.int32), width, anchor)[2]
+                yield pa.RecordBatch.from_pydict({"anchor": pa.array(np.unique(name).view(np.int64))})
+
+    sample = rows.select("text").sample(min(1.0, SAMPLED / max(rows.count(), 1)), seed=7)
+    counts = sample.mapInArrow(run, "anchor long").groupBy("anchor").count()
+    return np.array([row["anchor"] for row in counts.where(F.col("count") >= COMMON).collect()], np.int64)
+
+
 def suffix_order(symbols: np.ndarray, biggest: int) -> np.ndarray:
     """Suffixes in sorted order, by doubling the compared length; the last symbol of each text is unique."""
     bits, n = int(biggest).bit_length(), len(symbols)
@@ -126,8 +171,13 @@ def repeated_starts(pieces: list[bytes], number: np.ndarray, width: int) -> np.n
     return match_lengths(symbols, suffix_order(symbols, len(pieces) + 256))[words.spans(first, number)] >= width
 
 
-def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
-    """``id``, ``tag`` and ``start``, ``number``: runs of windows that also start elsewhere."""
+def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR, indexed: int = INDEXED) -> DataFrame:
+    """``id``, ``tag`` and ``start``, ``number``: runs of windows that also start elsewhere.
+
+    Stretches with one anchor are indexed together while they hold at most
+    ``indexed`` bytes; beyond that their windows are compared by hash.
+    """
+    common = common_anchors(rows, width, anchor)
     stretch = "id long, tag int, start int, number int, kind int, anchor long"
 
     def table(kind: np.ndarray, found: dict[str, np.ndarray], **more) -> pa.RecordBatch:
@@ -149,13 +199,16 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> D
             own = text[first]
             found = {"id": np.asarray(batch["id"])[own], "tag": np.asarray(batch["tag"])[own], "number": number}
             found["start"] = first - words.starts(size)[own]
-            _, shown, which, times = np.unique(mixed(name) + content, return_index=True, return_inverse=True, return_counts=True)
-            kind = np.where(times[which] > 1, REPEATS, OPEN)
-            yield table(kind, found, anchor=longs(name), content=longs(content))
-            again = shown[times > 1]  # one of each goes on, to be compared with others
-            if len(again):
-                rest = {key: value[again] for key, value in found.items()}
-                yield table(np.full(len(again), SHOWN), rest, anchor=longs(name[again]), content=longs(content[again]))
+            again, shown = seen_again(mixed(name) + content)
+            known = chained({key: value[again] for key, value in found.items()})
+            own, none = mixed(known["id"].view(np.uint64)), np.zeros(len(known["id"]), np.uint64)
+            yield table(none.astype(np.int32) + REPEATS, known, anchor=longs(none), content=longs(none), place=longs(own))
+            # Stretches of a common anchor only meet those with the same content.
+            place = np.where(np.isin(name.view(np.int64), common), name ^ content, name)
+            for kind, part in ((OPEN, np.flatnonzero(~again)), (SHOWN, shown)):  # one of each repeat goes on, to be compared with others
+                rest = {key: value[part] for key, value in found.items()}
+                more = {"anchor": longs(name[part]), "content": longs(content[part]), "place": longs(place[part])}
+                yield table(np.full(len(part), kind), rest, **more)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, held = ("id", "tag", "start", "number", "kind", "anchor", "content"), None
@@ -168,7 +221,7 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> D
             head = np.flatnonzero(~same[:-1])
             size = np.diff(np.concatenate([head, [len(kind)]]))
             repeats = (size > 1) | (kind[head] == SHOWN)
-            varied = same_group[head] | same_group[head + size]
+            varied = same_group[head] | same_group[head + size] | np.isin(group[head], common)
             kind[(kind == OPEN) & np.repeat(repeats, size)] = REPEATS
             shown = head[varied]
             out = {key: np.concatenate([value[kind == REPEATS], value[shown]]) for key, value in part.items()}
@@ -191,23 +244,48 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> D
         if held is not None and len(held["id"]):
             yield judge(held)
 
-    sent = rows.select("id", "tag", "text").mapInArrow(cut, stretch + ", content long")
-    met = materialize(sent.repartition("anchor").sortWithinPartitions("anchor", "content", "kind").mapInArrow(meet, stretch))
+    sent = rows.select("id", "tag", "text").mapInArrow(cut, stretch + ", content long, place long")
+    met = materialize(sent.repartition("place").sortWithinPartitions("anchor", "content", "kind").mapInArrow(meet, stretch))
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.chunks(batches):
+            windows: list[dict[str, np.ndarray]] = []
             for i, text in enumerate(words.as_bytes(batch["text"])):
-                open_ = batch["open"][i].values.flatten()
-                start, number, kind, name = (np.asarray(part) for part in open_)
-                found = {"id": np.repeat(np.asarray(batch["id"])[i], len(start)), "start": start, "number": number}
-                found["tag"] = np.repeat(np.asarray(batch["tag"])[i], len(start))
-                pieces = [text[a:b] for a, b in zip(start.tolist(), (start + number + width - 1).tolist())]
-                yield table(kind, found, anchor=pa.array(name), piece=pa.array(pieces, pa.binary()))
+                start, number, kind, name, crowded = (np.asarray(part) for part in batch["open"][i].values.flatten())
+                own = {key: np.asarray(batch[key])[i] for key in ("id", "tag")}
+                few = np.flatnonzero(~crowded)
+                found = {key: np.repeat(value, len(few)) for key, value in own.items()} | {"start": start[few], "number": number[few]}
+                pieces = [text[a : a + n + width - 1] for a, n in zip(start[few].tolist(), number[few].tolist())]
+                yield table(kind[few], found, anchor=pa.array(name[few]), piece=pa.array(pieces, pa.binary()))
+                if crowded.any():
+                    place = words.spans(start[crowded].astype(np.int64), number[crowded])
+                    found = {key: np.repeat(value, len(place)) for key, value in own.items()} | {"start": place}
+                    found["kind"] = np.repeat(kind[crowded], number[crowded])
+                    windows.append(found | {"hash": window_hashes(np.frombuffer(text, np.uint8), place, width)})
+            if windows:
+                found = {key: np.concatenate([part[key] for part in windows]) for key in windows[0]}
+                found["number"] = np.ones(len(found["start"]), np.int64)
+                again, shown = seen_again(found["hash"])
+                known = chained({key: value[again & (found["kind"] == OPEN)] for key, value in found.items()})
+                found["kind"][shown] = SHOWN
+                again[shown] = False
+                rest = {key: value[~again] for key, value in found.items()}
+                known |= {"kind": np.full(len(known["id"]), REPEATS), "hash": mixed(known["id"].view(np.uint64))}
+                for part in (known, rest):
+                    yield table(part["kind"], part, anchor=longs(part["hash"]), piece=pa.nulls(len(part["id"]), pa.binary()))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("id", "tag", "start", "number", "kind", "anchor")
         held: list[dict] = []
         size = 0
+        waiting = {name: np.zeros(0, np.int64) for name in names}
+
+        def same_windows(part: dict[str, np.ndarray]) -> pa.RecordBatch:
+            """Open windows that share their hash, here in ``anchor``, with a neighbour."""
+            same = part["anchor"][1:] == part["anchor"][:-1]
+            again = (np.concatenate([[False], same]) | np.concatenate([same, [False]]))[: len(part["id"])]
+            again = (again & (part["kind"] == OPEN)) | (part["kind"] == REPEATS)
+            return table(np.full(again.sum(), REPEATS), {key: value[again] for key, value in part.items()})
 
         def search() -> pa.RecordBatch:
             part = {name: np.concatenate([own[name] for own in held]) for name in names}
@@ -222,10 +300,20 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> D
             return table(np.full(len(run), REPEATS), found)
 
         for batch in batches:
+            single = batch.filter(batch["piece"].is_null())
+            if single.num_rows:
+                waiting = {key: np.concatenate([value, np.asarray(single[key])]) for key, value in waiting.items()}
+                changes = np.flatnonzero(waiting["anchor"][1:] != waiting["anchor"][:-1])
+                end = changes[-1] + 1 if len(changes) else 0
+                yield same_windows({key: value[:end] for key, value in waiting.items()})
+                waiting = {key: value[end:] for key, value in waiting.items()}
+                batch = batch.filter(batch["piece"].is_valid())
+                if not batch.num_rows:
+                    continue
             name = np.asarray(batch["anchor"])
             cuts = np.concatenate([[0], np.flatnonzero(name[1:] != name[:-1]) + 1, [len(name)]]).tolist()
             for a, b in zip(cuts, cuts[1:]):  # pieces with one anchor stay together
-                if size > INDEXED and held[-1]["anchor"][-1] != name[a]:
+                if size > indexed and held[-1]["anchor"][-1] != name[a]:
                     yield search()
                     held, size = [], 0
                 part = batch.slice(a, b - a)
@@ -233,17 +321,26 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> D
                 size += sum(map(len, held[-1]["piece"]))
         if held:
             yield search()
+        yield same_windows(waiting)
 
-    entry = F.struct("start", "number", "kind", "anchor")
-    undecided = met.where(F.col("kind") != REPEATS).groupBy("id", "tag").agg(F.collect_list(entry).alias("open"))
+    left = met.where(F.col("kind") != REPEATS)
+    crowded = left.groupBy("anchor").agg(F.sum(F.col("number") + width - 1).alias("bytes")).where(F.col("bytes") > indexed)
+    left = left.join(crowded, "anchor", "left")
+    entry = F.struct("start", "number", "kind", "anchor", F.col("bytes").isNotNull().alias("crowded"))
+    undecided = left.groupBy("id", "tag").agg(F.collect_list(entry).alias("open"))
     pieces = rows.select("id", "tag", "text").join(undecided, ["id", "tag"]).mapInArrow(show, stretch + ", piece binary")
-    compared = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    compared = pieces.repartition("anchor").sortWithinPartitions(F.col("piece").isNull(), "anchor")
     found = compared.mapInArrow(index, "id long, tag int, start int, number int, kind int")
     return met.where(F.col("kind") == REPEATS).select("id", "tag", "start", "number").union(found.drop("kind"))
 
 
 def remove_repeats(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH, with_text: bool = False
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = WIDTH,
+    with_text: bool = False,
+    indexed: int = INDEXED,
 ) -> DataFrame:
     """One row per document: identifier, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
@@ -251,13 +348,14 @@ def remove_repeats(
     anywhere else, in the same or another document; all its occurrences go.
     Strings are judged on the input, in UTF-8, and never reach over a document's
     end. ``n_spans`` counts the runs of removed bytes. With ``with_text`` the
-    remaining bytes follow as ``kept``.
+    remaining bytes follow as ``kept``. ``indexed`` bounds the bytes of text that
+    one task indexes at once; it never changes the result.
 
     Null and empty texts have no bytes. Identifiers may be null or repeat; rows
     that share identifier and text get the same result.
     """
     rows = tagged(documents, id_column, text_column)
-    found = find_repeats(rows, width, min(ANCHOR, width // 2)).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "number")).alias("again"))
+    found = find_repeats(rows, width, min(ANCHOR, width // 2), indexed).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "number")).alias("again"))
     joined = rows.join(found.withColumnsRenamed({"id": "_id", "tag": "_tag"}), (F.col("id") == F.col("_id")) & (F.col("tag") == F.col("_tag")), "left")
     joined = joined.select("doc", "text", F.col("again.start").alias("start"), F.col("again.number").alias("number"))
 

@@ -187,8 +187,8 @@ def test_repeated_passages(documents, rows, empty, odd_ids):
     assert repeated_passages.remove_repeats(odd_ids).count() == 6
 
 
-@pytest.mark.parametrize("width", [40, 400])
-def test_repeated_bytes(documents, rows, empty, odd_ids, width):
+@pytest.mark.parametrize(("width", "indexed"), [(40, 2 << 20), (400, 2 << 20), (40, 500), (400, 0)])
+def test_repeated_bytes(documents, rows, empty, odd_ids, width, indexed):
     raw = {i: (text or "").encode() for i, text, *_ in rows}
     times = Counter(t[k : k + width] for t in raw.values() for k in range(len(t) - width + 1))
     expected = {}
@@ -198,7 +198,7 @@ def test_repeated_bytes(documents, rows, empty, odd_ids, width):
             gone[k + 1 : k + width + 1] |= times[text[k : k + width]] > 1
         kept = bytes(b for b, g in zip(text, gone[1:]) if not g)
         expected[i] = (len(text), len(text) - len(kept), int(np.sum(gone[1:] & ~gone[:-1])), sha(kept))
-    found = repeated_bytes.remove_repeats(documents, width=width)
+    found = repeated_bytes.remove_repeats(documents, width=width, indexed=indexed)
     assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
     assert repeated_bytes.remove_repeats(empty).count() == 0
     assert repeated_bytes.remove_repeats(odd_ids).count() == 6
