@@ -12,8 +12,9 @@ measured at the runs' ends only. Between them it falls by one from byte to byte,
 which gives the matching statistics of the whole text.
 
 A short string that very many texts hold can be the anchor of any number of
-stretches. Those don't meet in one task: each of their windows is compared with
-the others by a hash of its bytes.
+stretches. They are cut finer, into windows that share nearly all their bytes,
+and meet by those bytes. Where even then too many meet, their windows are
+compared by a hash each.
 """
 
 from __future__ import annotations
@@ -175,7 +176,7 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR, inde
     """``id``, ``tag`` and ``start``, ``number``: runs of windows that also start elsewhere.
 
     Stretches with one anchor are indexed together while they hold at most
-    ``indexed`` bytes; beyond that their windows are compared by hash.
+    ``indexed`` bytes; beyond that they are cut finer.
     """
     common = common_anchors(rows, width, anchor)
     stretch = "id long, tag int, start int, number int, kind int, anchor long"
@@ -247,81 +248,110 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR, inde
     sent = rows.select("id", "tag", "text").mapInArrow(cut, stretch + ", content long, place long")
     met = materialize(sent.repartition("place").sortWithinPartitions("anchor", "content", "kind").mapInArrow(meet, stretch))
 
+    def cut_finer(raw: np.ndarray, start: np.ndarray, number: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of windows whose anchor stands at nearly the same place, named by the bytes that all of them hold."""
+        grams = np.full(len(start), width - anchor + 1)
+        match = window_hashes(raw, words.spans(start, grams), anchor).view(np.int64) == np.repeat(name, grams)
+        place = start + match.reshape(len(start), -1).argmax(axis=1)
+        step = max(1, width // 12)
+        entry, window = np.repeat(np.arange(len(start)), number), words.spans(start, number)
+        level = (place[entry] - window) // step
+        run = merged_runs(entry, level, start=window)
+        core = window_hashes(raw, place[entry[run]] - level[run] * step, width - step + 1)
+        return entry[run], window[run], np.diff(np.concatenate([run, [len(window)]])), core + mixed(level[run].astype(np.uint64))
+
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.chunks(batches):
-            windows: list[dict[str, np.ndarray]] = []
             for i, text in enumerate(words.as_bytes(batch["text"])):
                 start, number, kind, name, crowded = (np.asarray(part) for part in batch["open"][i].values.flatten())
-                own = {key: np.asarray(batch[key])[i] for key in ("id", "tag")}
-                few = np.flatnonzero(~crowded)
-                found = {key: np.repeat(value, len(few)) for key, value in own.items()} | {"start": start[few], "number": number[few]}
-                pieces = [text[a : a + n + width - 1] for a, n in zip(start[few].tolist(), number[few].tolist())]
-                yield table(kind[few], found, anchor=pa.array(name[few]), piece=pa.array(pieces, pa.binary()))
                 if crowded.any():
-                    place = words.spans(start[crowded].astype(np.int64), number[crowded])
-                    found = {key: np.repeat(value, len(place)) for key, value in own.items()} | {"start": place}
-                    found["kind"] = np.repeat(kind[crowded], number[crowded])
-                    windows.append(found | {"hash": window_hashes(np.frombuffer(text, np.uint8), place, width)})
-            if windows:
-                found = {key: np.concatenate([part[key] for part in windows]) for key in windows[0]}
-                found["number"] = np.ones(len(found["start"]), np.int64)
-                again, shown = seen_again(found["hash"])
-                known = chained({key: value[again & (found["kind"] == OPEN)] for key, value in found.items()})
-                found["kind"][shown] = SHOWN
-                again[shown] = False
-                rest = {key: value[~again] for key, value in found.items()}
-                known |= {"kind": np.full(len(known["id"]), REPEATS), "hash": mixed(known["id"].view(np.uint64))}
-                for part in (known, rest):
-                    yield table(part["kind"], part, anchor=longs(part["hash"]), piece=pa.nulls(len(part["id"]), pa.binary()))
+                    finer = np.flatnonzero(crowded)
+                    raw, begin = np.frombuffer(text, np.uint8), start[finer].astype(np.int64)
+                    entry, first, count, core = cut_finer(raw, begin, number[finer], name[finer])
+                    start, number = np.concatenate([start[~crowded], first]), np.concatenate([number[~crowded], count])
+                    kind = np.concatenate([kind[~crowded], kind[finer][entry]])
+                    name = np.concatenate([name[~crowded], core.view(np.int64)])
+                found = {"id": np.repeat(np.asarray(batch["id"])[i], len(start)), "start": start, "number": number}
+                found["tag"] = np.repeat(np.asarray(batch["tag"])[i], len(start))
+                pieces = [text[a:b] for a, b in zip(start.tolist(), (start + number + width - 1).tolist())]
+                yield table(kind, found, anchor=pa.array(name), piece=pa.array(pieces, pa.binary()))
+
+    def settled(found: dict[str, np.ndarray]) -> pa.RecordBatch:
+        found = chained(found)
+        return table(np.full(len(found["id"]), REPEATS), found, anchor=longs(mixed(found["id"].view(np.uint64))))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("id", "tag", "start", "number", "kind", "anchor")
         held: list[dict] = []
-        size = 0
-        waiting = {name: np.zeros(0, np.int64) for name in names}
-
-        def same_windows(part: dict[str, np.ndarray]) -> pa.RecordBatch:
-            """Open windows that share their hash, here in ``anchor``, with a neighbour."""
-            same = part["anchor"][1:] == part["anchor"][:-1]
-            again = (np.concatenate([[False], same]) | np.concatenate([same, [False]]))[: len(part["id"])]
-            again = (again & (part["kind"] == OPEN)) | (part["kind"] == REPEATS)
-            return table(np.full(again.sum(), REPEATS), {key: value[again] for key, value in part.items()})
+        size, crowd = 0, None
 
-        def search() -> pa.RecordBatch:
+        def search(held: list[dict]) -> pa.RecordBatch:
             part = {name: np.concatenate([own[name] for own in held]) for name in names}
             again = repeated_starts([piece for own in held for piece in own["piece"]], part["number"], width)
             again &= np.repeat(part["kind"] == OPEN, part["number"])
             entry = np.repeat(np.arange(len(part["id"])), part["number"])
             place = words.spans(part["start"].astype(np.int64), part["number"])
             entry, place = entry[again], place[again]
-            run = merged_runs(entry, start=place)
-            found = {"id": part["id"][entry[run]], "tag": part["tag"][entry[run]], "start": place[run]}
-            found["number"] = np.diff(np.concatenate([run, [len(place)]]))
-            return table(np.full(len(run), REPEATS), found)
+            return settled({"id": part["id"][entry], "tag": part["tag"][entry], "start": place, "number": np.ones(len(place), np.int64)})
+
+        def single_windows(own: dict) -> Iterator[pa.RecordBatch]:
+            """The windows one by one, to be compared by their hashes; those seen twice here are settled."""
+            length = np.fromiter(map(len, own["piece"]), np.int64, len(own["piece"]))
+            place = words.spans(np.cumsum(length) - length, own["number"])
+            name = window_hashes(np.frombuffer(b"".join(own["piece"]), np.uint8), place, width)
+            found = {key: np.repeat(own[key], own["number"]) for key in ("id", "tag", "kind")}
+            found |= {"start": words.spans(own["start"].astype(np.int64), own["number"]), "number": np.ones(len(place), np.int64), "hash": name}
+            again, shown = seen_again(name)
+            yield settled({key: value[again & (found["kind"] == OPEN)] for key, value in found.items()})
+            found["kind"][shown] = SHOWN
+            again[shown] = False
+            rest = {key: value[~again] for key, value in found.items()}
+            yield table(rest["kind"], rest, anchor=longs(rest["hash"]))
 
         for batch in batches:
-            single = batch.filter(batch["piece"].is_null())
-            if single.num_rows:
-                waiting = {key: np.concatenate([value, np.asarray(single[key])]) for key, value in waiting.items()}
-                changes = np.flatnonzero(waiting["anchor"][1:] != waiting["anchor"][:-1])
-                end = changes[-1] + 1 if len(changes) else 0
-                yield same_windows({key: value[:end] for key, value in waiting.items()})
-                waiting = {key: value[end:] for key, value in waiting.items()}
-                batch = batch.filter(batch["piece"].is_valid())
-                if not batch.num_rows:
-                    continue
             name = np.asarray(batch["anchor"])
-            cuts = np.concatenate([[0], np.flatnonzero(name[1:] != name[:-1]) + 1, [len(name)]]).tolist()
+            fresh = np.concatenate([[True], name[1:] != name[:-1]])
+            fresh[:: max(1, indexed // (2 * width))] = True
+            cuts = [*np.flatnonzero(fresh).tolist(), len(name)]
             for a, b in zip(cuts, cuts[1:]):  # pieces with one anchor stay together
-                if size > indexed and held[-1]["anchor"][-1] != name[a]:
-                    yield search()
-                    held, size = [], 0
                 part = batch.slice(a, b - a)
-                held.append({key: np.asarray(part[key]) for key in names} | {"piece": part["piece"].to_pylist()})
-                size += sum(map(len, held[-1]["piece"]))
+                new = {key: np.asarray(part[key]) for key in names} | {"piece": part["piece"].to_pylist()}
+                if size > indexed:
+                    same = [own for own in held if own["anchor"][0] == name[a]]
+                    if len(same) < len(held):
+                        yield search(held[: len(held) - len(same)])
+                    held, size = same, sum(len(piece) for own in same for piece in own["piece"])
+                    if size > indexed:
+                        for own in held:
+                            yield from single_windows(own)
+                        held, size, crowd = [], 0, name[a]
+                if name[a] == crowd:
+                    yield from single_windows(new)
+                    continue
+                held.append(new)
+                size += sum(map(len, new["piece"]))
         if held:
-            yield search()
-        yield same_windows(waiting)
+            yield search(held)
+
+    def same_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of single windows, sorted by their hash in ``anchor``, the open ones that share it with another; all settled runs."""
+        waiting = {name: np.zeros(0, np.int64) for name in ("id", "tag", "start", "number", "kind", "anchor")}
+
+        def judge(part: dict[str, np.ndarray]) -> pa.RecordBatch:
+            same = part["anchor"][1:] == part["anchor"][:-1]
+            again = (np.concatenate([[False], same]) | np.concatenate([same, [False]]))[: len(part["id"])]
+            return settled({key: value[again & (part["kind"] == OPEN)] for key, value in part.items()})
+
+        for batch in batches:
+            new = {key: np.asarray(batch[key]) for key in waiting}
+            done = new["kind"] == REPEATS
+            yield settled({key: value[done] for key, value in new.items()})
+            waiting = {key: np.concatenate([value, new[key][~done]]) for key, value in waiting.items()}
+            changes = np.flatnonzero(waiting["anchor"][1:] != waiting["anchor"][:-1])
+            end = changes[-1] + 1 if len(changes) else 0
+            yield judge({key: value[:end] for key, value in waiting.items()})
+            waiting = {key: value[end:] for key, value in waiting.items()}
+        yield judge(waiting)
 
     left = met.where(F.col("kind") != REPEATS)
     crowded = left.groupBy("anchor").agg(F.sum(F.col("number") + width - 1).alias("bytes")).where(F.col("bytes") > indexed)
@@ -329,9 +359,9 @@ def find_repeats(rows: DataFrame, width: int = WIDTH, anchor: int = ANCHOR, inde
     entry = F.struct("start", "number", "kind", "anchor", F.col("bytes").isNotNull().alias("crowded"))
     undecided = left.groupBy("id", "tag").agg(F.collect_list(entry).alias("open"))
     pieces = rows.select("id", "tag", "text").join(undecided, ["id", "tag"]).mapInArrow(show, stretch + ", piece binary")
-    compared = pieces.repartition("anchor").sortWithinPartitions(F.col("piece").isNull(), "anchor")
-    found = compared.mapInArrow(index, "id long, tag int, start int, number int, kind int")
-    return met.where(F.col("kind") == REPEATS).select("id", "tag", "start", "number").union(found.drop("kind"))
+    compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, stretch)
+    found = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(same_windows, stretch)
+    return met.where(F.col("kind") == REPEATS).select("id", "tag", "start", "number").union(found.drop("kind", "anchor"))
 
 
 def remove_repeats(
