@@ -20,7 +20,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from scoreboard.plans import jobs, reports
-from scoreboard.session import RECOMMENDED_CONF
+from scoreboard.session import RECOMMENDED_CONF, temporary_results
 from scoreboard.sources.readers import SourceTables
 from scoreboard.streaming import refresh as streaming
 
@@ -65,7 +65,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _session()
     if args.command == "report":
-        REPORTS[args.name](spark, args.source).write.mode("errorifexists").parquet(args.output)
+        with temporary_results(spark):
+            REPORTS[args.name](spark, args.source).write.mode("errorifexists").parquet(args.output)
         return
     sources = SourceTables(spark, args.source)
     # A long-running stream keeps only its two newest versions of each table.

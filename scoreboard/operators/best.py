@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from scoreboard.functions.columns import (
     coerce_ints,
+    fill_defaults,
     max_score,
     representative_id,
-    shown_exam,
 )
 from scoreboard.schemas import PRACTICE_EXAM_ID, SCORE_KEYS, UNGRADED_SCORE
 
@@ -50,9 +50,7 @@ def representative_ids(submissions: DataFrame) -> DataFrame:
 
 def with_score_defaults(raw: DataFrame) -> DataFrame:
     """Fill -1 for a missing exam and for an ungraded group; other ids stay as stored."""
-    return raw.withColumn("examId", shown_exam("examId")).withColumn(
-        "maxScore", F.coalesce(F.col("maxScore"), F.lit(UNGRADED_SCORE))
-    )
+    return fill_defaults(raw, {"examId": PRACTICE_EXAM_ID, "maxScore": UNGRADED_SCORE})
 
 
 def shown_best_scores(raw: DataFrame) -> DataFrame:

@@ -111,10 +111,3 @@ RANKING_TABLE = T.StructType(
         T.StructField("rank", T.LongType()),
     ]
 )
-
-# Result tables by name, with their key columns.
-RESULT_TABLES = {
-    "userproblemscore": (USER_PROBLEM_SCORE, ("Id",)),
-    "problemsolvingresult": (PROBLEM_SOLVING_RESULT, ("courseProblemId",)),
-    "rankingtable": (RANKING_TABLE, ("userId",)),
-}

@@ -133,7 +133,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if scopes:
         scopes[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
