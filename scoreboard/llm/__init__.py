@@ -12,7 +12,10 @@ Each module holds one operator on Spark DataFrames:
 ``near_duplicates``    near-copies by SimHash fingerprints
 ``token_files``        token ids in Parquet files for selective reads
 ``archives``           web archives packed as ZIP files
+``hard_negatives``     rows of other labels that score almost like a positive
+``toxicity``           toxic texts, by how well two dictionaries compress them
+``target_sampling``    a draw of documents that resemble a target text
 
-``words`` and ``ordering`` hold what several of them share; ``queries`` applies
+``words``, ``ordering`` and ``cover_tree`` hold what they build on; ``queries`` applies
 each operator to a folder of tables.
 """

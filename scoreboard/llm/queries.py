@@ -16,8 +16,10 @@ from scoreboard.llm import (
     quality,
     repeated_bytes,
     repeated_passages,
+    target_sampling,
     token_counts,
     token_files,
+    toxicity,
 )
 from scoreboard.session import checkpoint_root
 
@@ -93,3 +95,16 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 20 words that an earlier one holds."""
     return repeated_passages.remove_repeats(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of those that aren't held out."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out())
+    scored = toxicity.score(docs, toxicity.learn(docs, labels))
+    return scored.withColumn("held_out", toxicity.held_out()).select("doc_id", "held_out", "score", "predicted")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if drawn."""
+    return target_sampling.draw(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

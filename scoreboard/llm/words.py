@@ -76,3 +76,19 @@ def spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     ends = np.cumsum(length, dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(begin - (ends - length), length)
+
+
+#: What each byte becomes in plain words: A-Z in lower case, ASCII other than letters and digits a space.
+PLAIN = bytes(
+    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)
+)
+
+
+def plain(texts: pa.Array) -> pa.Array:
+    """The texts (null: empty) with A-Z in lower case and a space for other ASCII than letters and digits."""
+    texts = pc.fill_null(texts, "")
+    if not len(texts):
+        return texts.cast(pa.large_string())
+    sizes = np.asarray(pc.binary_length(texts), dtype=np.int64)
+    data = b"".join(as_bytes(texts)).translate(PLAIN)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(starts(sizes)), pa.py_buffer(data))
