@@ -37,20 +37,59 @@ WIDTH = 400
 ANCHOR = 64
 #: Bytes of text hashed, and indexed, at once.
 PART, INDEXED = 2 << 20, 2 << 20
+#: Ends of runs whose matches are measured at once.
+COMPARED = 4096
 #: Texts whose anchors are counted first, and how many of them make an anchor a common one.
 SAMPLED, COMMON = 4000, 20
 #: What is known of a stretch: nothing yet; repeats, shown for comparison; repeats.
 OPEN, SHOWN, REPEATS = 0, 1, 2
-BASE = 0x9E3779B97F4A7C15
+#: Primes below 2^31; a string's hash holds its value modulo each, as a polynomial in a fixed random base.
+PRIMES = (2147483647, 2147483629)
 
 
 @functools.lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2^64, and a random number for each byte."""
-    up, down = np.full(size, BASE, np.uint64), np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    random = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64)
-    return np.multiply.accumulate(up), np.multiply.accumulate(down), random
+def _powers(size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each prime the powers of a random base and of its inverse, and a random number for each byte."""
+    random, out = np.random.default_rng(5), []
+    for prime in PRIMES:
+        base, tables = int(random.integers(1 << 20, prime)), []
+        for factor in (base, pow(base, -1, prime)):
+            powers = np.ones(1, np.uint64)
+            while len(powers) < size:
+                step = np.uint64(pow(factor, len(powers), prime))
+                powers = np.concatenate([powers, powers * step % np.uint64(prime)])
+            tables.append(powers.astype(np.uint32))
+        out.append((*tables, random.integers(1, prime, 256, dtype=np.uint64)))
+    return out
+
+
+def _reduce(values: np.ndarray, prime: int) -> None:
+    """Remainders in place; numpy divides by one number much faster than it takes remainders."""
+    values -= values // np.uint64(prime) * np.uint64(prime)
+
+
+class Hashes:
+    """Hashes of all substrings of a text; equal strings have equal ones in all texts."""
+
+    def __init__(self, raw: np.ndarray):
+        self.size = 1 << max(22, len(raw).bit_length())
+        self.sums = []
+        for prime, (up, _, random) in zip(PRIMES, _powers(self.size)):
+            terms = random[raw]
+            terms *= up[: len(raw)]
+            _reduce(terms, prime)
+            self.sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)]))
+
+    def of(self, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        """Hashes of the strings that begin at ``first`` and stop before ``end``."""
+        parts = []
+        for prime, sums, (_, down, _) in zip(PRIMES, self.sums, _powers(self.size)):
+            part = sums[end] - sums[first]
+            _reduce(part, prime)
+            part *= down[first]
+            _reduce(part, prime)
+            parts.append(part)
+        return mixed((parts[0] << np.uint64(32)) | parts[1])
 
 
 def stretches(raw: np.ndarray, text: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -58,10 +97,9 @@ def stretches(raw: np.ndarray, text: np.ndarray, width: int, anchor: int) -> tup
     n = len(raw) - width + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    size = 1 << max(22, len(raw).bit_length())
-    up, down, random = _powers(size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(random[raw] * up[: len(raw)], dtype=np.uint64)])
-    grams = mixed((sums[anchor:] - sums[:-anchor]) * down[: len(raw) - anchor + 1])
+    hashes = Hashes(raw)
+    size = hashes.size
+    grams = hashes.of(slice(0, len(raw) - anchor + 1), slice(anchor, None))
     # The position in the low bits makes the minimum tell where it is; ties go to the left.
     low = np.uint64(size - 1)
     least, reach, span = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, width - anchor + 1
@@ -74,15 +112,13 @@ def stretches(raw: np.ndarray, text: np.ndarray, width: int, anchor: int) -> tup
     number = np.diff(np.concatenate([run, [len(begin)]]))
     first, place = begin[run], at[run]
     end = first + number - 1 + width
-    content = mixed((sums[end] - sums[first]) * down[first]) + mixed(((place - first) * size + number).astype(np.uint64))
+    content = hashes.of(first, end) + mixed(((place - first) * size + number).astype(np.uint64))
     return first, number, grams[place], content
 
 
 def window_hashes(raw: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
     """Hash of the window at each ``start``; equal windows have equal ones in all texts."""
-    up, down, random = _powers(1 << max(22, len(raw).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(random[raw] * up[: len(raw)], dtype=np.uint64)])
-    return mixed((sums[start + width] - sums[start]) * down[start])
+    return Hashes(raw).of(start, start + width)
 
 
 def seen_again(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,13 +183,14 @@ def match_lengths(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     padded = np.concatenate([symbols, np.full(64, -1)])
     view = np.lib.stride_tricks.sliding_window_view(padded, 64)
     length = np.zeros(len(changes), np.int64)
-    going = np.arange(len(changes))
-    while len(going):
-        a, b = order[changes[going]] + length[going], order[changes[going] - 1] + length[going]
-        differs = view[a] != view[b]
-        stop = differs.any(axis=1)
-        length[going] += np.where(stop, differs.argmax(axis=1), 64)
-        going = going[~stop]
+    for start in range(0, len(changes), COMPARED):
+        going = np.arange(start, min(start + COMPARED, len(changes)))
+        while len(going):
+            a, b = order[changes[going]] + length[going], order[changes[going] - 1] + length[going]
+            differs = view[a] != view[b]
+            stop = differs.any(axis=1)
+            length[going] += np.where(stop, differs.argmax(axis=1), 64)
+            going = going[~stop]
     for own, edge in ((order[changes], order[0]), (order[changes - 1], order[-1])):
         sampled = np.full(n, -1)
         sampled[own] = length

@@ -204,6 +204,21 @@ def test_repeated_bytes(documents, rows, empty, odd_ids, width, indexed):
     assert repeated_bytes.remove_repeats(odd_ids).count() == 6
 
 
+def test_patterned_text_without_repeats_stays(spark):
+    """Texts built from a doubling pattern, made up to resemble one another, share no 400 bytes."""
+    pattern = [bin(i).count("1") % 2 for i in range(4096)]
+    texts = ["".join("ab"[bit ^ flip] for bit in pattern[k : k + 736]) for k, flip in ((0, 0), (0, 1), (1024, 0), (3000, 1))]
+    raw = [t.encode() for t in texts]
+    times = Counter(t[k : k + 400] for t in raw for k in range(len(t) - 399))
+    expected = {}
+    for i, text in enumerate(raw):
+        gone = {k + j for k in range(len(text) - 399) if times[text[k : k + 400]] > 1 for j in range(400)}
+        expected[i] = (len(gone),)
+    assert expected[0] == (0,)
+    found = repeated_bytes.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert by_id(found, "n_removed") == expected
+
+
 def test_source_mix(documents, rows, empty, odd_ids):
     sizes, sources = {i: len(split(t)) for i, t, *_ in rows}, {i: s for i, _, s, *_ in rows}
     found = by_id(mixing.mix(documents), "size", "source_size", "target", "taken")
