@@ -20,7 +20,8 @@ best scores and upsert those tables too.
   ungraded groups; readers apply the defaults. The filled keys would not be
   unique (a NULL exam and a literal -1 both show -1).
 * ``max`` and ``min`` cannot be undone: a deleted or downgraded attempt needs
-  a rebuild from corrected input with a new checkpoint.
+  a rebuild from corrected input with a new checkpoint, or the change log as
+  source (:mod:`scoreboard.streaming.score_changes`).
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreboard import schemas
 from scoreboard.operators import best, ranking, solving
 from scoreboard.plans.jobs import RANKING_KEYS, SOLVE_STATS_KEYS
 from scoreboard.session import temporary_results
-from scoreboard.streaming.best_log import BestScoreLog
+from scoreboard.streaming.best_log import BatchLog
 from scoreboard.sources.sinks import ResultTable
 
 # The shorter of the two refresh intervals the site runs on.
@@ -44,12 +45,12 @@ DEFAULT_TRIGGER = "10 minutes"
 Step = Callable[[DataFrame, int], None]
 
 
-def best_score_table(spark: SparkSession, root: str, compact_every: int = 20) -> BestScoreLog:
+def best_score_table(spark: SparkSession, root: str, compact_every: int = 20) -> BatchLog:
     """The stream's best-score table under ``root`` (a base plus per-batch changes)."""
-    return BestScoreLog(spark, root, compact_every=compact_every)
+    return BatchLog(spark, root, compact_every=compact_every)
 
 
-def read_best_scores(table: BestScoreLog) -> DataFrame:
+def read_best_scores(table: BatchLog) -> DataFrame:
     """The stream's best-score table as shown: defaults filled, NULL ids as 0."""
     return best.shown_best_scores(table.read())
 
@@ -98,22 +99,25 @@ def leaderboard_step(target: ResultTable) -> Step:
     return run
 
 
-def stream_solve_stats(
-    problems: Callable[[], DataFrame], course_problems: Callable[[], DataFrame], target: ResultTable
-) -> Step:
-    """The solve-statistics refresh as a step of :func:`stream_best_scores`."""
-    return solve_stats_step(problems, course_problems, target)
+def query_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch runs on this thread."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
 
 
-def stream_leaderboard(target: ResultTable) -> Step:
-    """The leaderboard refresh as a step of :func:`stream_best_scores`."""
-    return leaderboard_step(target)
+def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
+    """Start a stream on a processing-time trigger, or over what is there now."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
-def _apply_batch(target: BestScoreLog, steps: Sequence[Step]) -> Callable[[DataFrame, int], None]:
+def _apply_batch(target: BatchLog, steps: Sequence[Step]) -> Callable[[DataFrame, int], None]:
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        target.append(changed, batch_id, spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct")
+        target.append(changed, batch_id, query_id(spark))
         if steps:
             scores = read_best_scores(target).cache()
             try:
@@ -128,7 +132,7 @@ def _apply_batch(target: BestScoreLog, steps: Sequence[Step]) -> Callable[[DataF
 
 def stream_best_scores(
     submissions: DataFrame,
-    target: BestScoreLog,
+    target: BatchLog,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
@@ -139,7 +143,7 @@ def stream_best_scores(
 
     ``submissions`` is a streaming DataFrame with the submissions columns.
     Each batch appends its changed groups to ``target`` (raw keys; see
-    :class:`~scoreboard.streaming.best_log.BestScoreLog`), then runs ``steps``
+    :class:`~scoreboard.streaming.best_log.BatchLog`), then runs ``steps``
     in order on all best scores. ``available_now`` processes
     what is there in one or more batches and stops, instead of running on a
     processing-time ``trigger``.
@@ -147,18 +151,10 @@ def stream_best_scores(
     groups = submissions.groupBy(*schemas.SCORE_KEYS).agg(
         F.max("resultScore").alias("maxScore"), F.min("submitId").alias("submitId")
     )
-    writer = (
-        groups.writeStream.outputMode("update")
-        .foreachBatch(_apply_batch(target, steps))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = groups.writeStream.outputMode("update").foreachBatch(_apply_batch(target, steps))
     if query_name:
         writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start(writer, checkpoint, trigger, available_now)
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -124,3 +124,17 @@ def test_a_new_checkpoint_starts_over_so_scores_can_fall(spark, scratch):
     )
     run(lower, "corrected", 1)  # before the next compaction
     run(lower, "again", 4)  # and after it
+
+
+def test_resuming_an_earlier_checkpoint_keeps_its_scores(spark, scratch):
+    submissions, _, _ = fixture_a(spark)
+    incoming = f"{scratch}/incoming"
+    table = streaming.best_score_table(spark, f"{scratch}/best", compact_every=2)
+    for last, checkpoint in ((6, "a"), (6, "b"), (9, "a"), (12, "b"), (14, "a")):
+        first = {6: 1, 9: 7, 12: 10, 14: 13}[last]
+        if (last, checkpoint) != (6, "b"):
+            _land(submissions.where(f"submitId BETWEEN {first} AND {last}"), incoming, str(last))
+        source = streaming.submissions_stream(spark, incoming, max_files_per_trigger=1)
+        query = streaming.stream_best_scores(source, table, f"{scratch}/checkpoint-{checkpoint}", available_now=True)
+        streaming.run_available(query)
+        assert rows(streaming.read_best_scores(table)) == rows(best.best_scores(submissions.where(f"submitId <= {last}")))
