@@ -3,11 +3,14 @@
     python -m scoreboard seed     --source DIR --target DIR
     python -m scoreboard refresh  --source DIR --target DIR [--seed]
     python -m scoreboard stream   --source DIR --incoming DIR --target DIR --checkpoint DIR [--trigger "10 minutes"]
+    python -m scoreboard database --url jdbc:... --properties FILE [--slices N]
     python -m scoreboard report   NAME --source DIR --output DIR
 
 ``--source`` holds ``problems``, ``courseproblems`` (and ``submissions`` for
 the batch jobs) as ``<name>.parquet``; ``--target`` receives the result tables
-``userproblemscore``, ``problemsolvingresult`` and ``rankingtable``. On a
+``userproblemscore``, ``problemsolvingresult`` and ``rankingtable``. ``database``
+refreshes them inside the site's database; its properties file has ``name=value``
+lines for the driver: ``driver``, ``user``, ``password`` and others. On a
 cluster, run through ``spark-submit`` with ``spark.checkpoint.dir`` set to a
 shared folder.
 """
@@ -19,18 +22,20 @@ import argparse
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from scoreboard.plans import jobs, reports
+from scoreboard.plans import insights, jobs, reports
+from scoreboard.plans.database import refresh_database
 from scoreboard.session import RECOMMENDED_CONF, temporary_results
+from scoreboard.sources.jdbc import KEY_SLICES, JdbcTarget
 from scoreboard.sources.readers import SourceTables
 from scoreboard.streaming import refresh as streaming
 
 
-# Read-only queries of ``scoreboard.plans.reports`` by name.
+# Read-only queries by name.
 REPORTS = {
-    name: getattr(reports, name)
-    for name in dir(reports)
-    if not name.startswith("_") and name.islower() and callable(getattr(reports, name))
-    and getattr(getattr(reports, name), "__module__", "") == reports.__name__
+    name: query
+    for module in (reports, insights)
+    for name, query in vars(module).items()
+    if not name.startswith("_") and name.islower() and callable(query) and getattr(query, "__module__", "") == module.__name__
 }
 
 
@@ -44,6 +49,14 @@ def _session() -> SparkSession:
     return builder.getOrCreate()
 
 
+def read_properties(path: str) -> dict[str, str]:
+    """``name=value`` lines of a file; blank lines and those that begin with # are skipped."""
+    with open(path, encoding="utf-8") as file:
+        lines = [line.strip() for line in file]
+    pairs = [line.partition("=") for line in lines if line and not line.startswith("#")]
+    return {name.strip(): value.strip() for name, _, value in pairs}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="scoreboard")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -57,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
     for command in (seed, refresh, stream):
         command.add_argument("--source", required=True)
         command.add_argument("--target", required=True)
+    database = sub.add_parser("database", help="refresh all three tables inside one database")
+    database.add_argument("--url", required=True, help="JDBC address of the database")
+    database.add_argument("--properties", required=True, help="file of connection settings, name=value")
+    database.add_argument("--slices", type=int, default=KEY_SLICES, help="parallel reads of each table")
     report = sub.add_parser("report", help="write one read-only query's result as Parquet")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--source", required=True)
@@ -68,6 +85,9 @@ def main(argv: list[str] | None = None) -> None:
         with temporary_results(spark):
             REPORTS[args.name](spark, args.source).write.mode("errorifexists").parquet(args.output)
         return
+    if args.command == "database":
+        refresh_database(JdbcTarget(spark, args.url, read_properties(args.properties)), args.slices).show()
+        return
     sources = SourceTables(spark, args.source)
     # A long-running stream keeps only its two newest versions of each table.
     targets = jobs.SummaryTables.under(spark, args.target, keep_written=2 if args.command == "stream" else None)

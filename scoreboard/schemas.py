@@ -35,6 +35,11 @@ SUBMISSIONS_WITH_TIME = T.StructType(
 
 SUBMISSIONS_WITH_LANGUAGE = T.StructType(SUBMISSIONS.fields + [T.StructField("language", T.StringType())])
 
+# What the compiler said, for attempts that failed to compile.
+JUDGE_LOGS = T.StructType(
+    [T.StructField(name, T.LongType()) for name in ("submitId", "userId", "problemId")] + [T.StructField("judgeLog", T.StringType())]
+)
+
 # Points for each test case of a judged attempt.
 TEST_SCORES = T.StructType(
     [
@@ -49,6 +54,11 @@ SUBMISSION_CHANGES = T.StructType(
     [T.StructField("changeId", T.LongType()), T.StructField("kind", T.StringType())] + SUBMISSIONS.fields
 )
 
+# The same with the time a change was received and the day its attempt was made.
+TIMED_CHANGES = T.StructType(
+    SUBMISSION_CHANGES.fields + [T.StructField("receivedAt", T.TimestampType()), T.StructField("submittedOn", T.DateType())]
+)
+
 PROBLEMS = T.StructType(
     [
         T.StructField("problemId", T.LongType()),

@@ -153,9 +153,15 @@ class SourceTables:
     def test_scores(self) -> DataFrame:
         return read_parquet(self.spark, self.path("submissions"), schemas.TEST_SCORES)
 
+    def judge_logs(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("submissions"), schemas.JUDGE_LOGS)
+
     def submission_changes(self) -> DataFrame:
         return read_parquet(self.spark, self.path("submission_changes"), schemas.SUBMISSION_CHANGES)
 
+    def timed_changes(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("submission_changes"), schemas.TIMED_CHANGES)
+
     def problems(self) -> DataFrame:
         return read_problems(self.spark, self.path("problems"))
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from scoreboard.plans import reports
+from scoreboard.plans import insights, reports
 
 TABLES = ("submissions", "submission_changes", "problems", "courseproblems", "prior_solve_stats", "prior_rankings")
 ORDERED = {"leaderboard_from_submissions", "order_by_score", "leaderboard_top_k"}
@@ -62,6 +62,10 @@ PAIRS = {
     "language_solve_rates": reports.LANGUAGE_SOLVE_RATES_SQL,
     "test_case_report": reports.TEST_CASE_REPORT_SQL,
     "rejudge_effects": reports.REJUDGE_EFFECTS_SQL,
+    "recommend_problems": insights.RECOMMEND_PROBLEMS_SQL,
+    "late_attempt_effects": insights.LATE_ATTEMPT_EFFECTS_SQL,
+    "exam_item_analysis": insights.EXAM_ITEM_ANALYSIS_SQL,
+    "problem_work_time": insights.PROBLEM_WORK_TIME_SQL,
 }
 
 
@@ -92,7 +96,8 @@ def test_query_equals_reference_sql(spark, folders, name):
         con = duckdb.connect()
         for table in TABLES:
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-        df = getattr(reports, name)(spark, folder)
+        query = getattr(reports, name, None) or getattr(insights, name)
+        df = query(spark, folder)
         got = [tuple(_norm(v) for v in r) for r in df.collect()]
         cur = con.execute(PAIRS[name])
         expected_columns = [d[0] for d in cur.description]
