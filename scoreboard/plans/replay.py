@@ -20,12 +20,18 @@ few distributed passes:
    rank of an unchanged score moved; the latter is counted per (day, total)
    from the histograms, never per user and day.
 
-Nothing holds more than one group's, one user's or one total's days in a
-task, and no table of users times days is built.
+Nothing holds more than one group's, one user's or one total's days in a task.
+
+The pass writes the stored table and the log row of every day to a staging folder,
+one partition per day. Then the days are committed one after the other: a day's
+table is moved into place, then its log row. A stopped run goes on with the first
+day that has no log row and computes nothing again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,22 +136,18 @@ def daily_tables(totals: DataFrame, ranked: DataFrame, ranked_rows: int, prior:
     return fresh.select("userId", "score", "rank", "day").unionByName(waiting)
 
 
-def replay_log(
-    spark: SparkSession, submissions: DataFrame, prior: DataFrame, daily: "ParquetTable | None" = None
-) -> tuple[DataFrame, DataFrame]:
-    """The per-day log and the final fresh leaderboard.
+def replay_log(spark: SparkSession, submissions: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The per-day log, and the stored table as it stands after every day.
 
     ``submissions`` carries ``submittedAt``; ``prior`` is the stored table
-    before the first day. Returns (log with day, rows, new_users, changed,
-    top_score; the leaderboard after the last day). With ``daily``, the
-    stored table after every day is written there as well.
+    before the first day.
     """
     span = submissions.agg(
         F.min(F.to_date("submittedAt")).alias("first"), F.max(F.to_date("submittedAt")).alias("last")
     ).first()
     first, last = span["first"], span["last"]
     if first is None:
-        return spark.createDataFrame([], DAILY_LOG), spark.createDataFrame([], schemas.RANKING_TABLE)
+        return spark.createDataFrame([], DAILY_LOG), spark.createDataFrame([], DAILY_TABLES)
 
     totals = materialize(user_totals_by_day(submissions))
     ranked, hist_rows = ranked_histogram(daily_histograms(totals, last), "score", "users", ["day"])
@@ -218,21 +220,18 @@ def replay_log(
         F.col("top_score").cast(_LONG).alias("top_score"),
     )
 
-    if daily is not None:
-        daily.replace(daily_tables(totals, ranked, hist_rows, prior, first, last).repartitionByRange("day", "userId"))
-
-    latest = Window.partitionBy("userId").orderBy(F.col("day").desc())
-    final_totals = totals.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
-    final = join_ranks(
-        final_totals.select("userId", F.col("total").alias("score"), F.lit(last).alias("day")),
-        ranked.where(F.col("day") == F.lit(last)).select("day", "score", "users", "rank"),
-        ["day", "score"],
-        hist_rows,
-    ).select("userId", "score", F.col("rank").cast(_LONG).alias("rank"))
-    return log, final
+    return log, daily_tables(totals, ranked, hist_rows, prior, first, last)
 
 
-STARTED = T.StructType([T.StructField("version", T.LongType())])
+#: A prepared replay: where its days wait, the versions they are moved to, and whether all is done.
+PREPARED = T.StructType(
+    [
+        T.StructField("staged", T.StringType()),
+        T.StructField("daily_version", _LONG),
+        T.StructField("log_version", _LONG),
+        T.StructField("done", T.BooleanType()),
+    ]
+)
 
 
 def daily_table(spark: SparkSession, root: str) -> ParquetTable:
@@ -240,38 +239,64 @@ def daily_table(spark: SparkSession, root: str) -> ParquetTable:
     return ParquetTable(spark, root, DAILY_TABLES, partition_by=("day",))
 
 
+def daily_log(spark: SparkSession, root: str) -> ParquetTable:
+    """A table for the log, partitioned by day."""
+    return ParquetTable(spark, root, DAILY_LOG, partition_by=("day",))
+
+
+def _days(table: ParquetTable, folder: str) -> list[str]:
+    """Names of a folder's day partitions, in order."""
+    fs, path = table._fs_path(folder)
+    return sorted(name for name in (status.getPath().getName() for status in fs.listStatus(path)) if name.startswith("day="))
+
+
+def _commit(table: ParquetTable, staged: str, version: int, day: str) -> None:
+    """Move a staged day into a table, unless an earlier run did; a day without rows has nothing to move."""
+    fs, source = table._fs_path(f"{staged}/{day}")
+    _, target = table._fs_path(f"{table.version_path(version)}/{day}")
+    if fs.exists(source) and not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _prepare(
+    spark: SparkSession, submissions: DataFrame, table: ParquetTable, log_table: ParquetTable, daily: ParquetTable
+) -> tuple:
+    """Work out all days, write them to a staging folder and open an empty version of both daily tables."""
+    staged = f"{daily.root}-staged-{uuid.uuid4().hex[:12]}"
+    with temporary_results(spark):
+        log, tables = replay_log(spark, submissions, table.read())
+        tables.repartitionByRange("day", "userId").write.partitionBy("day").parquet(f"{staged}/tables")
+        log.repartition(1).write.partitionBy("day").parquet(f"{staged}/log")
+    versions = [target.write_version(spark.createDataFrame([], target.schema)) for target in (daily, log_table)]
+    return (staged, *versions, False)
+
+
 def replay_daily_refreshes(
-    spark: SparkSession,
-    submissions: DataFrame,
-    table: ParquetTable,
-    log_table: ParquetTable,
-    daily: ParquetTable | None = None,
+    spark: SparkSession, submissions: DataFrame, table: ParquetTable, log_table: ParquetTable, daily: ParquetTable
 ) -> DataFrame:
     """Replay the daily leaderboard refreshes over ``table`` and return the per-day log.
 
     One row per day: rows (table size after that day's upsert), new_users (not
     in the table before), changed (present before, with another score or
-    rank), top_score (highest total that day). The log is written to
-    ``log_table``, the table after the last day's upsert to ``table`` and,
-    when ``daily`` is given (see :func:`daily_table`), the table as it stood
-    after every day to ``daily``, one partition per day, in one write.
-
-    The log is written last. A rerun that finds one returns it; after an
-    interruption it starts again from the table as it was before the first try,
-    whose version is kept beside the log.
-    """
-    if log_table.exists():
-        return log_table.read().orderBy("day")
-    from scoreboard.operators.merge import upsert
+    rank), top_score (highest total that day). Each day's table appears in
+    ``daily`` (see :func:`daily_table`), then its row in ``log_table`` (see
+    :func:`daily_log`), before the next day's. ``table`` gets the last day's rows.
 
+    A rerun after an interruption goes on after the last logged day; one after
+    the end returns the log.
+    """
     table.create_if_absent()
-    started = ParquetTable(spark, f"{log_table.root}-started", STARTED)
-    if not started.exists():
-        started.replace(spark.createDataFrame([(table.current_version(),)], STARTED))
-    before = started.read().first()["version"]
-    with temporary_results(spark):
-        log, final = replay_log(spark, submissions, table.read(before), daily)
-        log = materialize(log)
-        table.write_version(upsert(table.read(before), final, ["userId"]))
-        log_table.replace(log)
-    return log_table.read().orderBy("day")
+    progress = ParquetTable(spark, f"{log_table.root}-progress", PREPARED)
+    if not progress.exists():
+        progress.replace(spark.createDataFrame([_prepare(spark, submissions, table, log_table, daily)], PREPARED))
+    state = progress.read().first()
+    if not state.done:
+        for day in _days(log_table, f"{state.staged}/log"):
+            _commit(daily, f"{state.staged}/tables", state.daily_version, day)
+            _commit(log_table, f"{state.staged}/log", state.log_version, day)
+        days = _days(log_table, log_table.version_path(state.log_version))
+        if days:
+            last = daily.read(state.daily_version).where(F.col("day") == F.lit(days[-1].removeprefix("day=")).cast("date"))
+            table.write_version(last.drop("day"))
+        progress.replace(spark.createDataFrame([(*state[:3], True)], PREPARED))
+    return log_table.read(state.log_version).select(*DAILY_LOG.fieldNames()).orderBy("day")

@@ -45,7 +45,7 @@ def test_one_pass_replay_equals_day_by_day(spark, scratch):
 
     one_pass_table = ParquetTable(spark, f"{scratch}/b", schemas.RANKING_TABLE)
     one_pass_table.replace(prior)
-    log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
+    log = replay.daily_log(spark, f"{scratch}/log")
     daily = replay.daily_table(spark, f"{scratch}/by_day")
     got = replay.replay_daily_refreshes(spark, attempts, one_pass_table, log, daily)
 
@@ -59,7 +59,7 @@ def test_one_pass_replay_equals_day_by_day(spark, scratch):
         day_rows = by_day.where(by_day["day"] == entry["day"]).select("userId", "score", "rank")
         assert rows(day_rows) == rows(stepwise_table.read(entry["table_version"])), entry["day"]
     # A rerun returns the written log.
-    assert [tuple(r) for r in replay.replay_daily_refreshes(spark, attempts, one_pass_table, log).collect()] == [
+    assert [tuple(r) for r in replay.replay_daily_refreshes(spark, attempts, one_pass_table, log, daily).collect()] == [
         tuple(r) for r in got.collect()
     ]
 
@@ -71,32 +71,45 @@ def test_replay_of_no_attempts_writes_an_empty_log(spark, scratch):
     )
     table = ParquetTable(spark, f"{scratch}/t", schemas.RANKING_TABLE)
     table.replace(spark.createDataFrame([(1, 5, 1)], schemas.RANKING_TABLE))
-    log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
-    assert replay.replay_daily_refreshes(spark, attempts, table, log).count() == 0
+    log = replay.daily_log(spark, f"{scratch}/log")
+    assert replay.replay_daily_refreshes(spark, attempts, table, log, replay.daily_table(spark, f"{scratch}/days")).count() == 0
     assert rows(table.read()) == rows(spark.createDataFrame([(1, 5, 1)], schemas.RANKING_TABLE))
 
 
-def test_an_interrupted_replay_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+def test_a_stopped_replay_goes_on_after_the_last_finished_day(spark, scratch, monkeypatch):
     at = dt.datetime(2026, 9, 1, 8)
     attempts = spark.createDataFrame(
-        [(1, 1, 10, None, 1, 50, at), (2, 2, 10, None, 1, 70, at + dt.timedelta(days=1))],
+        [(i, 1 + i % 2, 10, None, 1, 50 + 10 * i, at + dt.timedelta(days=i)) for i in range(5)],
         "submitId BIGINT, userId BIGINT, problemId BIGINT, examId BIGINT, courseId BIGINT, resultScore INT, submittedAt TIMESTAMP",
     )
     prior = spark.createDataFrame([(2, 5, 1)], schemas.RANKING_TABLE)
-    table = ParquetTable(spark, f"{scratch}/board", schemas.RANKING_TABLE)
-    log = ParquetTable(spark, f"{scratch}/log", replay.DAILY_LOG)
-    table.replace(prior)
-
-    def fail(*_):
-        raise OSError("made-up failure")
-
-    for broken, method in ((table, "write_version"), (log, "replace")):
-        with monkeypatch.context() as patch:
-            patch.setattr(broken, method, fail)
-            try:
-                replay.replay_daily_refreshes(spark, attempts, table, log)
-            except OSError:
-                assert not log.exists()
-    found = replay.replay_daily_refreshes(spark, attempts, table, log)
-    assert [(r.rows, r.new_users, r.changed) for r in found.collect()] == [(2, 1, 0), (2, 0, 2)]
-    assert rows(table.read()) == rows(spark.createDataFrame([(2, 70, 1), (1, 50, 2)], schemas.RANKING_TABLE))
+    results = {}
+    for name in ("whole", "stopped"):
+        table = ParquetTable(spark, f"{scratch}/{name}/board", schemas.RANKING_TABLE)
+        log, days = replay.daily_log(spark, f"{scratch}/{name}/log"), replay.daily_table(spark, f"{scratch}/{name}/days")
+        table.replace(prior)
+        if name == "stopped":
+            commit = replay._commit
+            for finished, broken in ((2, log), (2, days), (4, table)):
+                with monkeypatch.context() as patch:
+
+                    def fail(*args, broken=broken, finished=finished):
+                        if args and args[0] is broken and args[-1] == f"day=2026-09-0{finished + 1}" or not args:
+                            raise OSError("made-up failure")
+                        return commit(*args)
+
+                    patch.setattr(replay, "_commit", fail)
+                    if broken is table:
+                        patch.setattr(table, "write_version", lambda _: fail())
+                    try:
+                        replay.replay_daily_refreshes(spark, attempts, table, log, days)
+                        raise AssertionError("did not stop")
+                    except OSError:
+                        assert log.read().count() == (5 if broken is table else finished)
+                        assert rows(table.read()) == rows(prior)
+                # From here on, nothing is worked out again.
+                monkeypatch.setattr(replay, "replay_log", None)
+        found = replay.replay_daily_refreshes(spark, attempts, table, log, days)
+        results[name] = (found.collect(), rows(table.read()), rows(days.read()))
+    assert results["stopped"] == results["whole"]
+    assert [r.rows for r in results["whole"][0]] == [2] * 5
