@@ -256,4 +256,5 @@ def read_archives(archives: DataFrame, folder: str, with_html: bool = False) ->
                 yield batch(rows)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.select("path").repartition("path").mapInArrow(run, schema + ", html string" * with_html)
+    # A fixed number of partitions stays as it is, however short the list of archives.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, schema + ", html string" * with_html)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.llm.ordering import running_total
@@ -28,6 +28,8 @@ PASSES = 2
 BLOCK = 256
 #: Blocks in an output shard.
 SHARD = 4096
+#: Ranges of shards whose blocks are shared out first, at most; tasks draw the shards of a range.
+RANGES = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -69,7 +71,7 @@ def plan_source(name: str | None, number: int, size: int, target: float, block:
     return Source(name, number, size, target, blocks, whole * blocks + some + (cut > 0), cut // blocks if cut else -1)
 
 
-def draw_shards(draws: list[int], shard: int, seed: int) -> list[tuple[int, int, int, int]]:
+def draw_shards(draws: list[int], shard: int, seed: int | list[int]) -> list[tuple[int, int, int, int]]:
     """(shard, source, first draw, draws): multinomial counts from what each source has left."""
     left, given, out = np.array(draws, np.int64), np.zeros(len(draws), np.int64), []
     random = np.random.default_rng(seed)
@@ -85,6 +87,23 @@ def draw_shards(draws: list[int], shard: int, seed: int) -> list[tuple[int, int,
     return out
 
 
+def shard_draws(spark: SparkSession, draws: list[int], shard: int, seed: int, ranges: int = RANGES) -> DataFrame:
+    """``shard``, ``number``, ``first``, ``count``: every shard's draws from each source, by number."""
+    each = max(1, -(-sum(draws) // (shard * ranges)))
+
+    def within(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("number", ignore_index=True)
+        own = draw_shards(rows["count"].tolist(), shard, [seed, int(rows["shard"][0])])
+        out = pd.DataFrame(own, columns=["shard", "number", "first", "count"])
+        source = out["number"].to_numpy()
+        out["first"] += rows["first"].to_numpy()[source]
+        out["number"], out["shard"] = rows["number"].to_numpy()[source], out["shard"] + rows["shard"][0] * each
+        return out
+
+    fields = "shard long, number int, first long, count long"
+    return spark.createDataFrame(draw_shards(draws, shard * each, seed), fields).groupBy("shard").applyInPandas(within, fields)
+
+
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Where a pseudorandom permutation of ``0 .. size - 1``, chosen by ``key``, sends each index.
 
@@ -107,7 +126,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def take_words(rows: DataFrame, weights=WEIGHTS, share=SHARE, block=BLOCK, shard=SHARD, seed=11) -> tuple[DataFrame, DataFrame]:
-    """What the mix takes of ``rows`` (``row``, ``source``, ``size``, ``order``).
+    """What the mix takes of ``rows`` (``row``, ``source``, ``size``, ``order``, ``content``).
 
     Returns the rows with ``source_size``, ``target`` and ``start`` (their place
     in the source), and the taken spans: ``row``, ``pass``, ``from`` and ``to``,
@@ -124,7 +143,7 @@ def take_words(rows: DataFrame, weights=WEIGHTS, share=SHARE, block=BLOCK, shard
     fields = "source string, number int, source_size long, target double, blocks long, draws long, cut long"
     sources = spark.createDataFrame([tuple(vars(s).values()) for s in plan], fields)
     named = rows.join(F.broadcast(sources.withColumnRenamed("source", "_name")), F.col("source").eqNullSafe(F.col("_name")))
-    placed = materialize(running_total(named.drop("_name"), "size", "order", "number"))
+    placed = materialize(running_total(named.drop("_name"), "size", "order", "number", ties="content"))
 
     # The first `longer` blocks of a source hold one word more than the others.
     short = F.expr("source_size div blocks")
@@ -139,7 +158,7 @@ def take_words(rows: DataFrame, weights=WEIGHTS, share=SHARE, block=BLOCK, shard
         .select("number", "block", "row", "start", "size", begin.alias("begin"), (short + (F.col("block") < longer).cast("int")).alias("length"))
     )
 
-    drawn = spark.createDataFrame(draw_shards([s.draws for s in plan], shard, seed), "shard long, number int, first long, count long")
+    drawn = shard_draws(spark, [s.draws for s in plan], shard, seed)
 
     @F.pandas_udf("long")
     def through(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
@@ -166,8 +185,9 @@ def mix(documents: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """One row per document: identifier, ``size``, ``source_size``, ``target`` (of its source) and ``taken``, in words.
 
     Null and empty texts have size 0 and are never taken; a null source is a
-    source of its own, weighted last. Identifiers may be null or repeat. The
-    same table gives the same mix again, whatever its partitions.
+    source of its own, weighted last. Identifiers may be null or repeat; rows
+    that share one follow each other by a hash of their text. The same table gives
+    the same mix again, whatever its partitions.
     """
     size = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD)).cast("long")
     rows = materialize(
@@ -176,6 +196,7 @@ def mix(documents: DataFrame, id_column: str = "doc_id", text_column: str = "tex
             F.col(source_column).alias("source"),
             size.alias("size"),
             F.col(id_column).alias("order"),
+            F.xxhash64(text_column).alias("content"),
         )
     )
     placed, spans = take_words(rows)
@@ -215,10 +236,11 @@ def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
             F.col(source_column).alias("source"),
             size.alias("size"),
             F.col(id_column).alias("order"),
+            F.xxhash64(text_column).alias("content"),
             F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"),
         )
     )
-    _, spans = take_words(whole.select("row", "source", "size", "order"))
+    _, spans = take_words(whole.select("row", "source", "size", "order", "content"))
     taken = spans.groupBy("row", "pass").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
     @F.udf("string")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 RANGES = 256
 
 
-def running_total(rows: DataFrame, value: str, order: str, group: str | None = None, name: str = "start") -> DataFrame:
+def running_total(rows: DataFrame, value: str, order: str, group: str | None = None, name: str = "start", ties: str | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before each row, by ``order``, within ``group``.
 
     ``order`` is a number; null comes last. Approximate quantiles of ``order``
     cut the table into ranges. Sums within a range and sums of whole ranges
     (at most ``RANGES`` for each group) add up to the total. Rows that share
-    ``order`` stand in any order, each after the other.
+    ``order`` stand in the order of ``ties``, if given, each after the other.
     """
     cuts = rows.select(F.percentile_approx(order, [i / RANGES for i in range(1, RANGES)], 10_000)).first()[0]
     cuts = sorted(set(cuts or []))
@@ -32,7 +32,7 @@ def running_total(rows: DataFrame, value: str, order: str, group: str | None = N
     )
     inside = (
         Window.partitionBy(*([group] if group else []), "_range")
-        .orderBy(F.col(order).asc_nulls_last())
+        .orderBy(F.col(order).asc_nulls_last(), *([ties] if ties else []))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     local = ranged.withColumn("_before", F.coalesce(F.sum(value).over(inside), F.lit(0)))

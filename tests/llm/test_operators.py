@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from scoreboard.llm import (
     archives,
@@ -242,6 +243,41 @@ def test_source_mix(documents, rows, empty, odd_ids):
     assert mixing.mix(odd_ids.selectExpr("*", "cast(null as string) source")).count() == 6
 
 
+def test_repeated_identifiers_give_the_same_mix_again(spark):
+    texts = [(i % 7 if i % 5 else None, " ".join(["word"] * (i + 1)), "s") for i in range(300)]
+    mixes = []
+    for parts in (1, 5):
+        table = spark.createDataFrame(texts, "doc_id long, text string, source string").repartition(parts)
+        mixes.append(Counter((r.doc_id, r.size, r.taken) for r in mixing.mix(table).collect()))
+    assert mixes[0] == mixes[1]
+
+
+def test_shards_drawn_in_ranges_use_every_draw_once(spark):
+    draws = [1000, 0, 37, 5]
+    whole = mixing.draw_shards(draws, 16, 3)
+    for ranges in (1, 4, 1024):
+        found = [tuple(r) for r in mixing.shard_draws(spark, draws, 16, 3, ranges).collect()]
+        for number, wanted in enumerate(draws):
+            own = sorted((first, count) for _, n, first, count in found if n == number)
+            assert [first for first, _ in own] == [sum(c for _, c in own[:i]) for i in range(len(own))]
+            assert sum(count for _, count in own) == wanted
+        sizes = Counter()
+        for place, _, _, count in found:
+            sizes[place] += count
+        assert sorted(sizes) == list(range(66)) and set(sizes.values()) <= {16, 2}
+    assert sorted(found) == sorted(whole)
+
+
+def test_many_tasks_read_many_archives(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "MOST_RECORDS", 5)
+    pages = spark.range(60).selectExpr("id page_id", "'u' url", "concat('made up page ', id) html").repartition(2)
+    written = archives.write_archives(pages, f"{scratch}/many")
+    assert written.count() >= 12
+    read = archives.read_archives(written, f"{scratch}/many").withColumn("task", F.spark_partition_id())
+    assert read.select("page_id").distinct().count() == 60
+    assert read.select("task").distinct().count() > written.count() // 2
+
+
 def test_targets_share_the_excess_by_weight():
     assert mixing.share_out([10, 100, 100], [5, 2, 1], 315) == [20.0, 196.66666666666666, 98.33333333333333]
     assert mixing.share_out([0, 10], [5, 2], 15) == [0.0, 15.0]
