@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreboard.session import materialize
+
 # Relative rank error of the sketch is 1 / ACCURACY.
 ACCURACY = 10_000
 # Grid of quantiles used to estimate ranks: steps of 1 / RANK_GRID.
@@ -44,6 +46,7 @@ def approx_rank(totals: DataFrame, score: str = "score", name: str = "approx_ran
     at most n / RANK_GRID + n / ACCURACY.
     """
     levels = [k / RANK_GRID for k in range(1, RANK_GRID + 1)]
+    totals = materialize(totals)  # the cut-offs and the result both read them
     summary = totals.where(F.col(score).isNotNull()).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col(score), F.array(*[F.lit(p) for p in levels]), ACCURACY).alias("v"),
