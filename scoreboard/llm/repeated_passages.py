@@ -123,6 +123,8 @@ def merged_runs(*keys: np.ndarray, start: np.ndarray) -> np.ndarray:
 SENT = "bucket int, id array<long>, tag array<int>, stretches array<int>, start array<int>, number array<smallint>, window array<long>"
 #: Windows in a stretch, at most.
 LONGEST = 1 << 14
+#: Bytes of text whose windows share a bucket, about. A task compares one bucket at a time.
+BUCKET = 16 << 20
 
 
 def tagged(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -134,7 +136,8 @@ def tagged(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def find_repeats(rows: DataFrame, width: int = WINDOW) -> DataFrame:
     """``id``, ``tag`` and ``start``, ``number``: runs of windows that also start earlier."""
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), -(-size // BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.chunks(batches, limit=PART):

@@ -174,7 +174,9 @@ def test_the_order_of_rules_never_changes_the_verdict(documents):
     assert len(verdicts) == 1
 
 
-def test_repeated_passages(documents, rows, empty, odd_ids):
+@pytest.mark.parametrize("bucket", [repeated_passages.BUCKET, 200])
+def test_repeated_passages(documents, rows, empty, odd_ids, monkeypatch, bucket):
+    monkeypatch.setattr(repeated_passages, "BUCKET", bucket)
     seen, expected = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
         own, gone = split(text), set()
