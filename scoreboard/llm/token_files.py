@@ -42,7 +42,7 @@ def encode_in_order(
     """``doc_id``, ``n_tokens`` and ``ids`` of each document, in ascending order of ``doc_id`` over the partitions.
 
     ``end_id`` is appended to each document. Null texts count as empty; a null
-    identifier comes first and stays null; rows may repeat.
+    identifier comes last and stays null; rows may repeat.
     """
     shipped = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     tail = [] if end_id is None else [end_id]
@@ -59,7 +59,8 @@ def encode_in_order(
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_tokens": pa.array(counts), "ids": lists})
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = F.col("doc_id").asc_nulls_last()
+    ordered = rows.repartitionByRange(order).sortWithinPartitions(order)
     return ordered.mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
 
 
@@ -78,7 +79,7 @@ def summarise(tokens: DataFrame) -> DataFrame:
 
     The checksum covers the ids as little-endian unsigned 32-bit integers.
     Rows with the same identifier follow each other in any order; null
-    identifiers come last here.
+    identifiers come last.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -148,8 +148,18 @@ def test_token_files_keep_order_and_ids(spark, documents, rows, empty, vocabular
     assert token_files.summarise(token_files.read_tokens(spark, f"{scratch}/none")).count() == 0
 
 
-def test_quality_measures(documents, rows, empty):
-    expected = {}
+def test_token_files_with_odd_identifiers(spark, odd_ids, vocabularies, scratch):
+    path, library = vocabularies[1]
+    token_files.write_tokens(token_files.encode_in_order(odd_ids, path), f"{scratch}/odd")
+    found = token_files.summarise(token_files.read_tokens(spark, f"{scratch}/odd")).orderBy("start", "n_tokens").collect()
+    sizes = Counter((i, len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in odd_ids.collect())
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == sizes
+    assert [r.doc_id for r in found] == [7, 7, 7, None, None, None]
+    assert all(b.start == a.start + a.n_tokens for a, b in zip(found, found[1:]))
+
+
+def test_quality_measures(documents, rows, empty, odd_ids):
+    expected, good = {}, set()
     for i, text, *_ in rows:
         own = [w.decode() for w in split(text)]
         lines = [line for line in (text or "").split("\n") if split(line)]
@@ -157,12 +167,17 @@ def test_quality_measures(documents, rows, empty):
         covered = {j for k in range(len(own) - 7) if times[tuple(own[k : k + 8])] > 1 for j in range(k, k + 8)}
         symbols = sum(c in "#*$%&|<>" for c in text or "")
         failed = len(own) < 20 or 100 * len(covered) > 30 * len(own)
-        expected[i] = (len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(covered), failed)
+        chars, twice = sum(map(len, own)), len(lines) - len(set(lines))
+        expected[i] = (len(own), chars, symbols, twice, len(covered), failed)
+        echoes = sum(a == b for a, b in zip(own, own[1:]))
+        many_lines = twice > 3 and 10 * twice > 3 * len(lines)
+        rejected = failed or 10 * symbols > len(own) or many_lines or 10 * echoes > 3 * len(own)
+        good |= set() if rejected or not 2 * len(own) <= chars <= 20 * len(own) else {i}
     found = quality.measure(documents)
     assert by_id(found, *quality.BASE, "base_failed") == expected
     kept = {r.doc_id for r in found.where("kept").collect()}
-    assert kept and kept == {r.doc_id for r in quality.keep_good(documents).collect()}
-    assert not any(expected[i][-1] for i in kept)
+    assert kept and kept == good == {r.doc_id for r in quality.keep_good(documents).collect()}
+    assert Counter((r.doc_id, r.kept) for r in quality.measure(odd_ids).collect()) == {(None, True): 2, (7, True): 2, (7, False): 1, (None, False): 1}
     assert quality.measure(empty).count() == quality.keep_good(empty).count() == 0
 
 
@@ -333,6 +348,9 @@ def test_archives_round_trip(spark, scratch):
         assert (own.payload_bytes, own.payload_digest) == (len((html or "").encode()), sha((html or "").encode()))
         assert (own.record_type, own.refers_to) == (("revisit", 1) if page_id in (2, 3) else ("response", None))
         assert own.html == (None if page_id in (2, 3) else html or "")
+    twice = archives.write_archives(table.unionAll(table), f"{scratch}/twice")
+    stored = Counter(tuple(r) for r in archives.read_archives(written, f"{scratch}/warc").collect())
+    assert Counter(tuple(r) for r in archives.read_archives(twice, f"{scratch}/twice").collect()) == stored + stored
     none = archives.write_archives(table.limit(0), f"{scratch}/none")
     assert archives.read_archives(none, f"{scratch}/none").count() == 0
 
