@@ -6,8 +6,9 @@ from collections import Counter
 from pathlib import Path
 
 from scoreboard import schemas
-from scoreboard.__main__ import main
+from scoreboard.__main__ import main, read_properties
 from scoreboard.session import checkpoint_root
+from scoreboard.sources.jdbc import JdbcTarget
 from tests.helpers import EXPECTED_A_RANKING, EXPECTED_A_SOLVE, fixture_a, rows
 
 
@@ -31,3 +32,18 @@ def test_refresh_with_seed_and_a_report(spark, scratch):
     main(["report", "leaderboard", "--source", source, "--output", f"{scratch}/board"])
     assert rows(spark.read.parquet(f"{scratch}/board")) == Counter(EXPECTED_A_RANKING)
     assert set(kept.iterdir()) == before  # a report removes its intermediate results
+
+
+def test_refresh_inside_a_database(spark, scratch):
+    """The database is embedded in this process; the settings are made up."""
+    url = "jdbc:derby:memory:command_line;create=true"
+    settings = Path(scratch, "db.properties")
+    settings.write_text("# made-up settings\n\ndriver = org.apache.derby.jdbc.EmbeddedDriver\nuser=site\npassword=a=b\n")
+    assert read_properties(str(settings))["password"] == "a=b"
+    db = JdbcTarget(spark, url, read_properties(str(settings)))
+    tables = zip(("submissions", "problems", "courseproblems"), fixture_a(spark))
+    for (name, table), schema in zip(tables, (schemas.SUBMISSIONS, schemas.PROBLEMS, schemas.COURSE_PROBLEMS)):
+        db.create_if_absent(name, schema)
+        db.replace(table, name)
+    main(["database", "--url", url, "--properties", str(settings), "--slices", "2"])
+    assert rows(db.read("rankingtable", schemas.RANKING_TABLE)) == Counter(EXPECTED_A_RANKING)
