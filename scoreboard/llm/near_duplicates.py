@@ -1,7 +1,8 @@
 """Group near-copies of documents by SimHash fingerprints.
 
 Fingerprints that differ in few bits agree fully in at least one of several
-bands of bits, so each band sends them to the same task. There they are sorted
+bands of bits, so each band sends them to the same task. Where very many agree
+in a band, the other bits are cut into bands in turn. In a task they are sorted
 by Gray rank, which puts fingerprints that share many bits side by side, and a
 tree is built over them whose nodes hold the bits that all their members share.
 A search from the root adds up the bits in which a fingerprint differs from a
@@ -11,6 +12,7 @@ joined into components by Spark.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ SEED = 42
 FANOUT = 8
 #: Pairs of fingerprint and node looked at together.
 FRONTIER = 1 << 20
+#: Fingerprints that may be searched together because they agree in the same bits.
+CROWDED = 1 << 17
 #: Shingles whose bits fit the 16-bit counters.
 COUNTED = 0xFFFF
 
@@ -159,20 +163,47 @@ class GrayIndex:
             waiting.append((np.repeat(query, size[node]), words.spans(head[node], size[node]), level - 1))
 
 
-def find_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def narrowed(mask: int, parts: int) -> list[int]:
+    """``mask`` with one of ``parts`` equal shares of the bits it lacks added to it, for each share."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    edges = [i * len(free) // parts for i in range(parts + 1)]
+    return [mask | sum(1 << bit for bit in free[a:b]) for a, b in zip(edges, edges[1:])]
+
+
+def meeting_places(values: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
+    """``mask``, ``key``, ``fingerprint``: groups of fingerprints that agree in the bits of ``mask``.
+
+    Fingerprints that differ in at most ``max_bits`` bits share a group. A
+    group of more than ``crowded`` fingerprints is cut again by the bits in
+    which its members may still differ, until none is left that large; a group
+    that agrees in all but a few bits can't be.
+    """
+
+    def signed(mask: int) -> int:
+        return mask - (1 << 64) if mask >> 63 else mask
+
+    masks, rows, settled = [0], values.select(F.lit(0).cast("long").alias("mask"), "fingerprint"), []
+    while True:
+        finer = [F.array(*[F.lit(signed(m)).cast("long") for m in narrowed(mask, max_bits + 1)]) for mask in masks]
+        known = F.create_map(*[part for mask, own in zip(masks, finer) for part in (F.lit(signed(mask)).cast("long"), own)])
+        rows = rows.select(F.explode(F.element_at(known, F.col("mask"))).alias("mask"), "fingerprint")
+        rows = rows.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
+        sizes = rows.groupBy("mask", "key").count().where(F.col("count") > crowded)
+        large = materialize(sizes.select("mask", "key"))
+        masks = [row["mask"] % (1 << 64) for row in large.select("mask").distinct().collect()]
+        if not masks or min(mask.bit_count() for mask in masks) + max_bits >= 64:
+            return functools.reduce(DataFrame.unionAll, [*settled, rows])
+        settled.append(rows.join(large, ["mask", "key"], "left_anti"))
+        rows = rows.join(large, ["mask", "key"], "left_semi").select("mask", "fingerprint")
+
+
+def find_links(values: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct fingerprints in column ``fingerprint``.
 
     Two fingerprints are connected, if not directly then over others, when they
-    differ in at most ``max_bits`` bits.
+    differ in at most ``max_bits`` bits. ``crowded`` bounds what is searched
+    together; it never changes what is connected.
     """
-    bands = max_bits + 1
-    edges = [round(i * 64 / bands) for i in range(bands + 1)]
-    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    banded = values.select(
-        F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in signed])).alias("band", "key"),
-        "fingerprint",
-    )
 
     def search(group: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
         alone = np.concatenate([[True], group[1:] != group[:-1]]) & np.concatenate([group[1:] != group[:-1], [True]])
@@ -180,24 +211,24 @@ def find_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return pa.RecordBatch.from_pydict({"a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by band and key; the last key of a batch may go on in the next.
+        # Rows come sorted by mask and key; the last key of a batch may go on in the next.
         held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
-            new = [np.asarray(batch[name]).astype(np.int64) for name in ("band", "key", "fingerprint")]
+            new = [np.asarray(batch[name]).astype(np.int64) for name in ("mask", "key", "fingerprint")]
             held = [np.concatenate(pair) for pair in zip(held, new)]
-            band, key, value = held
-            changes = np.flatnonzero((band[1:] != band[:-1]) | (key[1:] != key[:-1])) + 1
+            mask, key, value = held
+            changes = np.flatnonzero((mask[1:] != mask[:-1]) | (key[1:] != key[:-1])) + 1
             if len(value) < FRONTIER // 4 or not len(changes):
                 continue
             cut = changes[-1]
             yield search(np.searchsorted(changes, np.arange(cut), side="right"), value[:cut])
             held = [part[cut:] for part in held]
-        band, key, value = held
+        mask, key, value = held
         if len(value):
-            changes = np.flatnonzero((band[1:] != band[:-1]) | (key[1:] != key[:-1])) + 1
+            changes = np.flatnonzero((mask[1:] != mask[:-1]) | (key[1:] != key[:-1])) + 1
             yield search(np.searchsorted(changes, np.arange(len(value)), side="right"), value)
 
-    return banded.repartition("band", "key").sortWithinPartitions("band", "key").mapInArrow(run, "a long, b long")
+    return meeting_places(values, max_bits, crowded).repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -324,6 +324,28 @@ def test_near_duplicates(documents, rows, empty, odd_ids):
     assert near_duplicates.group_near_copies(odd_ids).where("kept").count() == 3
 
 
+def test_crowded_bands_are_cut_without_losing_links(spark):
+    # Fingerprints that agree in at least 44 bits, so that every band holds many of them.
+    random = np.random.default_rng(9)
+    bits = np.array([0, 3, 7, 12, 18, 21, 22, 27, 30, 35, 40, 42, 45, 48, 50, 55, 58, 60, 62, 63], np.uint64)
+    flips = random.random((400, 20)) < 0.25
+    values = np.unique((flips.astype(np.uint64) << bits).sum(axis=1, dtype=np.uint64))
+    close = np.bitwise_count(values[:, None] ^ values[None, :]) <= 2
+    root = np.arange(len(values))
+    for _ in values:
+        root = np.where(close, root[None, :], len(values)).min(axis=1)
+    table = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
+    places = near_duplicates.meeting_places(table, crowded=20)
+    assert places.groupBy("mask", "key").count().agg(F.max("count")).first()[0] <= 20
+    place = {int(v): i for i, v in enumerate(values.view(np.int64))}
+    found = np.arange(len(values))
+    links = [(place[r.a], place[r.b]) for r in near_duplicates.find_links(table, crowded=20).collect()]
+    for _ in values:
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    assert len(set(root)) < len(values) and found.tolist() == root.tolist()
+
+
 def test_index_joins_chains_of_close_fingerprints():
     pick = np.random.default_rng(2)
     values = np.unique(np.concatenate([pick.integers(0, 1 << 62, 300), (1 << np.arange(40)) - 1]).astype(np.uint64))
