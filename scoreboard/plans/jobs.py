@@ -18,17 +18,14 @@ Every job takes DataFrames or locations from its caller; result tables are
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreboard import schemas
 from scoreboard.operators import best, diagnostics, ranking, row_ids, solving
-from scoreboard.operators.merge import upsert
 from scoreboard.session import temporary_results
 from scoreboard.sources.jdbc import KEY_SLICES, JdbcTarget
 from scoreboard.sources.readers import SourceTables
@@ -190,118 +187,6 @@ def incremental_best_scores(increment: DataFrame, state: ParquetTable) -> DataFr
     return best.shown_best_scores(state.read())
 
 
-def practice_leaderboard_of(raw_state: DataFrame) -> DataFrame:
-    """The leaderboard of a raw best-score state."""
-    return ranking.leaderboard(best.shown_best_scores(raw_state))
-
-
-REPLAY_LOG = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("new_users", T.LongType()),
-        T.StructField("changed", T.LongType()),
-        T.StructField("top_score", T.LongType()),
-        T.StructField("state_version", T.LongType()),
-        T.StructField("table_version", T.LongType()),
-    ]
-)
-
-
-def replay_daily_refreshes_stepwise(
-    spark: SparkSession,
-    submissions: DataFrame,
-    table: ParquetTable,
-    work_root: str,
-) -> DataFrame:
-    """Replay the leaderboard refresh day by day, writing the table after every day.
-
-    The literal procedure, for small inputs and as a cross-check of
-    :func:`replay_daily_refreshes`, which computes the same log in one pass.
-
-    ``submissions`` carries ``submittedAt``. For each day from the earliest
-    to the latest attempt, days without attempts included, the leaderboard of
-    all attempts up to the end of that day is upserted into ``table``. One
-    log row per day: rows (table size after), new_users (not in the table
-    before), changed (present before with another score or rank), top_score.
-
-    Attempts are split by day once (a table partitioned by day under
-    ``work_root``); each day then reads only its own partition and folds it
-    into a raw best-score state, instead of rescanning all earlier attempts.
-    Each day's state, table and log row are written before the next day
-    starts; a rerun resumes after the last logged day.
-    """
-    by_day_path = f"{work_root}/attempts_by_day"
-    state = ParquetTable(spark, f"{work_root}/best_state", RAW_BEST_SCORES)
-    log = ParquetTable(spark, f"{work_root}/replay_log", REPLAY_LOG)
-    log.create_if_absent()
-    table.create_if_absent()
-
-    span = submissions.agg(
-        F.min(F.to_date("submittedAt")).alias("first"), F.max(F.to_date("submittedAt")).alias("last")
-    ).first()
-    if span["first"] is None:
-        return log.read().drop("state_version", "table_version")
-    done = log.read().orderBy(F.col("day").desc()).limit(1).collect()
-
-    fs_table = ParquetTable(spark, by_day_path, schemas.SUBMISSIONS_WITH_TIME)
-    if not fs_table.exists():
-        (
-            submissions.withColumn("day", F.to_date("submittedAt"))
-            # Range partitions hold one or two days each, so every task writes
-            # few files and no day lands in a single task.
-            .repartitionByRange(F.col("day"), F.col("submitId"))
-            .write.partitionBy("day")
-            .parquet(fs_table.version_path(1))
-        )
-
-    day = span["first"]
-    table_version = table.current_version()
-    state_version = None
-    if done:
-        day = done[0]["day"] + _dt.timedelta(days=1)
-        state_version = int(done[0]["state_version"])
-        table_version = int(done[0]["table_version"])
-    by_day = spark.read.parquet(fs_table.version_path(1))
-    while day <= span["last"]:
-        todays = by_day.where(F.col("day") == F.lit(day)).drop("day", "submittedAt")
-        previous = state.read(state_version) if state_version is not None else spark.createDataFrame([], RAW_BEST_SCORES)
-        state_version = state.replace(best.merge_raw_best_scores(previous, todays))
-        fresh = practice_leaderboard_of(state.read(state_version))
-        before = table.read(table_version)
-        table_version = table.write_version(ranking_upsert(before, fresh))
-        stats = _day_stats(spark, day, before, fresh, table.read(table_version), state_version, table_version)
-        log.replace(log.read().unionByName(stats))
-        day = day + _dt.timedelta(days=1)
-    return log.read().drop("state_version", "table_version").orderBy("day")
-
-
-def ranking_upsert(before: DataFrame, fresh: DataFrame) -> DataFrame:
-    return upsert(before, fresh, RANKING_KEYS)
-
-
-def _day_stats(spark, day, before, fresh, after, state_version, table_version) -> DataFrame:
-    b = before.select("userId", F.col("score").alias("_s"), F.col("rank").alias("_r"), F.lit(1).alias("_present"))
-    joined = fresh.join(b, "userId", "left")
-    present = F.col("_present").isNotNull()
-    same = F.col("score").eqNullSafe(F.col("_s")) & F.col("rank").eqNullSafe(F.col("_r"))
-    agg = joined.agg(
-        F.sum(F.when(~present, 1).otherwise(0)).alias("new_users"),
-        F.sum(F.when(present & ~same, 1).otherwise(0)).alias("changed"),
-        F.max("score").alias("top_score"),
-    ).first()
-    row = (
-        day,
-        after.count(),
-        int(agg["new_users"] or 0),
-        int(agg["changed"] or 0),
-        agg["top_score"],
-        state_version,
-        table_version,
-    )
-    return spark.createDataFrame([row], REPLAY_LOG)
-
-
 def seed_best_scores_jdbc(submissions: DataFrame, target: JdbcTarget, table: str = "userproblemscore") -> DataFrame:
     """Rebuild a database-held best-score table in one transaction; returns it read back.
 

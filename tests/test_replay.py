@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from scoreboard import schemas
-from scoreboard.plans import jobs, replay
+from scoreboard.plans import replay
 from scoreboard.sources.tables import ParquetTable
 from tests.helpers import rows
+from tests.test_brute_force import expected_best, expected_board
 
 
 def test_one_pass_replay_with_the_hot_score_split(spark, scratch, monkeypatch):
@@ -39,25 +40,24 @@ def test_one_pass_replay_equals_day_by_day(spark, scratch):
     )
     prior = spark.createDataFrame([(2, 5, 3), (9, 40, 1), (4, 30, 2)], schemas.RANKING_TABLE)
 
-    stepwise_table = ParquetTable(spark, f"{scratch}/a", schemas.RANKING_TABLE)
-    stepwise_table.replace(prior)
-    expected = jobs.replay_daily_refreshes_stepwise(spark, attempts, stepwise_table, f"{scratch}/work")
-
     one_pass_table = ParquetTable(spark, f"{scratch}/b", schemas.RANKING_TABLE)
     one_pass_table.replace(prior)
     log = replay.daily_log(spark, f"{scratch}/log")
     daily = replay.daily_table(spark, f"{scratch}/by_day")
     got = replay.replay_daily_refreshes(spark, attempts, one_pass_table, log, daily)
 
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
-    assert got.count() == 5
-    assert rows(one_pass_table.read()) == rows(stepwise_table.read())
-    # The table after every day equals the version the day-by-day run wrote that day.
-    stepwise_log = ParquetTable(spark, f"{scratch}/work/replay_log", jobs.REPLAY_LOG).read().collect()
-    by_day = daily.read()
-    for entry in stepwise_log:
-        day_rows = by_day.where(by_day["day"] == entry["day"]).select("userId", "score", "rank")
-        assert rows(day_rows) == rows(stepwise_table.read(entry["table_version"])), entry["day"]
+    stored = {r.userId: (r.score, r.rank) for r in prior.collect()}
+    expected, by_day = [], rows(daily.read(), "day", "userId", "score", "rank")
+    for day in (dt.date(2026, 9, n) for n in range(1, 6)):
+        board = expected_board(expected_best([r[:6] for r in attempts.collect() if r.submittedAt.date() <= day]))
+        fresh = {user: (score, rank) for user, score, rank in board}
+        new = len(fresh.keys() - stored.keys())
+        changed = sum(stored.get(user, now) != now for user, now in fresh.items())
+        stored |= fresh
+        expected.append((day, len(stored), new, changed, max(score for score, _ in fresh.values())))
+        assert {row[1]: row[2:] for row in by_day if row[0] == day} == stored, day
+    assert [tuple(r) for r in got.collect()] == expected
+    assert {r.userId: (r.score, r.rank) for r in one_pass_table.read().collect()} == stored
     # A rerun returns the written log.
     assert [tuple(r) for r in replay.replay_daily_refreshes(spark, attempts, one_pass_table, log, daily).collect()] == [
         tuple(r) for r in got.collect()
