@@ -10,6 +10,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scoreboard.operators import activity, compiler_messages, dropouts, ratings, recommending
@@ -48,8 +49,8 @@ def test_ratings_meet_the_minimum(spark, solved):
     assert ratings.skill_ratings(table.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("many", [0, 4, 500])
-def test_suggestions_whatever_counts_as_many_finished(spark, solved, many):
+@pytest.mark.parametrize(("many", "task_rows"), [(0, 10**6), (4, 10**6), (500, 10**6), (4, 40), (500, 40)])
+def test_suggestions_whatever_counts_as_many_finished(spark, solved, many, task_rows):
     submissions = spark.createDataFrame([(1, u, p, None, p % 4, 1) for u, p, *_ in solved[:300]], SUBMISSIONS_DDL)
     listings = spark.createDataFrame([(i, i % 20, i % 4, 1 if i % 9 else 0) for i in range(120)], LISTINGS_DDL)
     results = spark.createDataFrame(solved, "userId long, problemId long, tried long, solved long")
@@ -63,7 +64,27 @@ def test_suggestions_whatever_counts_as_many_finished(spark, solved, many):
         score = {c: sum(len(finished[user] & other) for other in finished.values() if c in other) for c in offered}
         best = sorted((c for c in score if score[c]), key=lambda c: (-score[c], c))[:10]
         expected.update((user, place, c, score[c]) for place, c in enumerate(best, 1))
-    assert rows(recommending.recommend_problems(submissions, listings, results, many=many)) == expected
+    assert rows(recommending.recommend_problems(submissions, listings, results, many=many, task_rows=task_rows)) == expected
+
+
+def test_scores_of_a_course_added_up_in_slices(monkeypatch):
+    pick = np.random.default_rng(3)
+    users, links = (np.unique(pick.integers(0, 30, (300, 2)), axis=0) for _ in range(2))
+    weights, counts = pick.integers(1, 9, len(users)), pick.integers(1, 9, len(links))
+    tables = (
+        pa.table([users[:, 0], users[:, 1], weights], names=["userId", "item", "w"]),
+        pa.table([links[:, 0], links[:, 1], counts], names=["item", "problemId", "n"]),
+    )
+    expected = Counter()
+    for (user, item), w in zip(users.tolist(), weights.tolist()):
+        for (other, problem), n in zip(links.tolist(), counts.tolist()):
+            if item == other and [user, problem] not in users.tolist():
+                expected[user, problem] += w * n
+    for cells in (1, 50, 10**6):
+        monkeypatch.setattr(recommending, "CELLS", cells)
+        found = recommending._course_scores(100)(*tables).to_pylist()
+        assert {(r["userId"], r["problemId"]): r["score"] for r in found} == expected
+        assert len(found) == len(expected)
 
 
 def test_stop_chances_meet_the_minimum(spark, data_dir):
