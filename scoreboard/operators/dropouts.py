@@ -15,15 +15,30 @@ from scoreboard.session import materialize
 
 PERIOD = 14
 STEPS = 100
+#: Attempts that one task counts, about.
+TASK_ROWS = 200_000
 
 
-def cases(attempts: DataFrame, period: int = PERIOD) -> DataFrame:
-    """userId, period (0 is the latest), attempts, active_days, idle_days and whether the user then stopped."""
+def cases(attempts: DataFrame, period: int = PERIOD, task_rows: int = TASK_ROWS) -> DataFrame:
+    """userId, period (0 is the latest), attempts, active_days, idle_days and whether the user then stopped.
+
+    Distinct attempts are held in memory while they are counted, so the number of
+    tasks that count them grows with the attempts.
+    """
     rows = attempts.where(F.col("userId").isNotNull()).select("userId", "submitId", F.to_date("submittedAt").alias("day"))
-    latest = rows.agg(F.max("day")).first()[0]
+    latest, number = rows.agg(F.max("day"), F.count("*")).first()
     back = F.datediff(F.lit(latest), "day")
-    found = rows.groupBy("userId", F.floor(back / period).cast("int").alias("period")).agg(
-        F.count_distinct("submitId").alias("attempts"), F.count_distinct("day").alias("active_days"), F.min(back).alias("back")
+    dealt = rows.select("userId", F.floor(back / period).cast("int").alias("period"), "submitId", back.cast("long").alias("back")).repartition(
+        number // task_rows + 1, "userId", "period"
+    )
+    # Attempts and days are made distinct together, which needs no other exchange.
+    both = dealt.withColumn("is_day", F.explode(F.array(F.lit(False), F.lit(True))))
+    value = F.when(F.col("is_day"), F.col("back")).otherwise(F.col("submitId"))
+    distinct = both.select("userId", "period", "is_day", value.alias("value")).distinct()
+    found = distinct.groupBy("userId", "period").agg(
+        F.count_if(~F.col("is_day")).alias("attempts"),
+        F.count_if("is_day").alias("active_days"),
+        F.min(F.when(F.col("is_day"), F.col("value"))).alias("back"),
     )
     later = F.lag("period").over(Window.partitionBy("userId").orderBy("period"))
     return found.select(

@@ -87,6 +87,14 @@ def test_scores_of_a_course_added_up_in_slices(monkeypatch):
         assert len(found) == len(expected)
 
 
+def test_more_attempts_are_counted_by_more_tasks(spark):
+    attempts = spark.range(1000).selectExpr("id % 50 AS userId", "id AS submitId", "timestamp_seconds(id * 5000) AS submittedAt")
+    plan = dropouts.cases(attempts, task_rows=100)._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert [re.sub(r"#\d+L?", "", e).split(", ")[:2] for e in exchanges][-1] == ["userId", "period"]
+    assert exchanges[-1].endswith(", 11") and len(exchanges) == 2
+
+
 def test_stop_chances_meet_the_minimum(spark, data_dir):
     found = insights.dropout_warnings(spark, f"{data_dir}/sf0.001").collect()
     raw = spark.read.parquet(f"{data_dir}/sf0.001/submissions.parquet").select("userId", "submitId", "submittedAt").collect()
