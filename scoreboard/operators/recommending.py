@@ -126,7 +126,7 @@ def recommend_problems(
     pairs = sizes.where(F.col("size") <= many).agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0
     few = few.repartition(pairs // task_rows + 1, "userId")
     together = few.withColumnRenamed("problemId", "item").join(few, "userId").groupBy("item", "problemId").agg(F.count("*").alias("n"))
-    # Sorted rows take less than half the space when they are written and shuffled again.
+    # Sorted rows take less space when they are written and shuffled again.
     single = much.select(F.col("peer").alias("item"), "problemId", F.lit(1).cast("long").alias("n"))
     links = materialize(together.unionAll(single).sortWithinPartitions("problemId", "item"))
     shared = much.join(finished, "problemId").groupBy("userId", F.col("peer").alias("item")).agg(F.count("*").alias("w"))
