@@ -7,14 +7,19 @@ their squares. That function is convex with one minimum, found by Newton's metho
 The linear system of each Newton step has a row for every user and problem and is
 never built: skills are eliminated, and the rest is solved by conjugate gradients,
 whose products are joins and sums over the results. Vectors are tables; only sums
-of squares and products reach the driver, so users and problems can be any number.
+of squares and products reach the driver.
+
+The results are dealt to tasks by user once and stay there. The problems' values come
+to them by broadcast, and each task sends back one sum for each of its problems.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreboard.session import materialize
@@ -24,6 +29,13 @@ CENTRE = 1500.0
 #: Length of the gradient at which skills and difficulties count as found; they are off by no more than it.
 TOLERANCE = 1e-7
 STEPS = 50
+#: Results that one task holds, where there are more than the cores can share.
+TASK_ROWS = 16_000_000
+#: Problems up to which their values are broadcast; for more, each step shuffles the results.
+BROADCAST_ROWS = 4_000_000
+
+#: Joins the results with their users' and problems' values.
+Meet = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _sums(rows: DataFrame, *values: Column) -> list[float]:
@@ -35,30 +47,27 @@ def _log1p_exp(x: Column) -> Column:
     return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
 
 
-def _solve(weights: DataFrame, users: DataFrame, problems: DataFrame, precision: float) -> tuple[DataFrame, DataFrame]:
+def _solve(meet: Meet, users: DataFrame, problems: DataFrame, precision: float) -> tuple[DataFrame, DataFrame]:
     """Newton's step ``move`` for each user and problem.
 
-    ``weights``: userId, problemId, w. ``users``, ``problems``: id, gradient g and curvature h.
+    ``users``, ``problems``: id, value (u or p), gradient g and curvature h;
+    problems also have ``taken``, what the users' elimination takes from -g.
     """
 
     def spread(vector: DataFrame) -> DataFrame:
         """What the users' elimination takes from ``h * v``: problemId, taken."""
-        to_users = weights.join(vector, "problemId").groupBy("userId").agg(F.sum(F.col("w") * F.col("v")).alias("sum"))
-        scaled = to_users.join(users, "userId").select("userId", (F.col("sum") / F.col("h")).alias("share"))
-        return weights.join(scaled, "userId").groupBy("problemId").agg(F.sum(F.col("w") * F.col("share")).alias("taken"))
+        pulled = F.sum(F.col("w") * F.col("v")).over(Window.partitionBy("userId"))
+        shares = meet(users, vector).select("problemId", (F.col("w") * pulled / F.col("h")).alias("share"))
+        return shares.groupBy("problemId").agg(F.sum("share").alias("taken"))
 
-    pushed = users.select("userId", (F.col("g") / F.col("h")).alias("share"))
-    start = weights.join(pushed, "userId").groupBy("problemId").agg(F.sum(F.col("w") * F.col("share")).alias("taken"))
     rest = -F.col("g") - F.col("taken")
-    state = materialize(
-        problems.join(start, "problemId").select("problemId", "h", F.lit(0.0).alias("move"), rest.alias("r"), (rest / F.col("h")).alias("v"))
-    )
+    state = materialize(problems.select("problemId", "p", "h", F.lit(0.0).alias("move"), rest.alias("r"), (rest / F.col("h")).alias("v")))
     size = first = _sums(state, F.col("r") * F.col("v"))[0]
     for _ in range(10 * STEPS):
         if size <= precision**2 * first or size == 0:
             break
         image = F.col("h") * F.col("v") - F.col("taken")
-        state = materialize(state.join(spread(state.select("problemId", "v")), "problemId").withColumn("q", image).drop("taken"))
+        state = materialize(state.join(spread(state.select("problemId", "p", "v")), "problemId").withColumn("q", image).drop("taken"))
         along, cross, square = _sums(
             state, F.col("v") * F.col("q"), F.col("r") * F.col("q") / F.col("h"), F.col("q") * F.col("q") / F.col("h")
         )
@@ -67,15 +76,16 @@ def _solve(weights: DataFrame, users: DataFrame, problems: DataFrame, precision:
         r = F.col("r") - step * F.col("q")
         state = state.select(
             "problemId",
+            "p",
             "h",
             (F.col("move") + step * F.col("v")).alias("move"),
             r.alias("r"),
             (r / F.col("h") + left / size * F.col("v")).alias("v"),
         )
         size = left
-    moved = state.select("problemId", "move")
-    pull = weights.join(moved, "problemId").groupBy("userId").agg(F.sum(F.col("w") * F.col("move")).alias("pull"))
-    return users.join(pull, "userId").select("userId", ((F.col("pull") - F.col("g")) / F.col("h")).alias("move")), moved
+    pull = F.sum(F.col("w") * F.col("move"))
+    moves = meet(users, state.select("problemId", "p", "move")).groupBy("userId").agg(((pull - F.max("g")) / F.max("h")).alias("move"))
+    return moves, state.select("problemId", "move")
 
 
 def rate(results: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
@@ -88,41 +98,62 @@ def rate(results: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, D
         name: materialize(results.groupBy(name).agg(F.sum("tried").alias("tried"), F.sum("solved").alias("solved"), F.lit(0.0).alias("value"), F.lit(0.0).alias("move")))
         for name in ("userId", "problemId")
     }
+    tasks = max(results.sparkSession.sparkContext.defaultParallelism, -(-results.count() // TASK_ROWS))
+    few = tables["problemId"].count() <= BROADCAST_ROWS
+    kept: list[DataFrame] = []
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Rows kept where their users' results are."""
+        kept.append(rows.repartition(tasks, "userId").sortWithinPartitions("userId").persist(StorageLevel.MEMORY_AND_DISK))
+        kept[-1].count()  # plans know where rows are only once these are kept
+        return kept[-1]
+
+    def meet(users: DataFrame, problems: DataFrame) -> DataFrame:
+        """Each result with its user's and its problem's values, the chance to solve it and its weight w."""
+        both = held.join(users, "userId").join(F.broadcast(problems) if few else problems, "problemId")
+        chance = 1 / (1 + F.exp(F.col("p") - F.col("u")))
+        return both.withColumn("missed", F.col("solved") - F.col("tried") * chance).withColumn("w", F.col("tried") * chance * (1 - chance))
+
     before, step = math.inf, 1.0
-    for _ in range(STEPS):
-        values = {name: table.select(name, (F.col("value") + step * F.col("move")).alias(name[0])) for name, table in tables.items()}
-        gap = F.col("u") - F.col("p")
-        chance = 1 / (1 + F.exp(-gap))
-        both = results.join(values["userId"], "userId").join(values["problemId"], "problemId")
-        found = materialize(
-            both.select(
-                "userId",
-                "problemId",
-                (F.col("tried") * chance * (1 - chance)).alias("w"),
-                (F.col("solved") - F.col("tried") * chance).alias("missed"),
-                (F.col("tried") * _log1p_exp(gap) - F.col("solved") * gap).alias("loss"),
+    try:
+        held = dealt(results)
+        for _ in range(STEPS):
+            while len(kept) > 1:
+                kept.pop().unpersist()
+            users, problems = (table.select(name, (F.col("value") + step * F.col("move")).alias(name[0])) for name, table in tables.items())
+            gap = F.col("u") - F.col("p")
+            loss = F.col("tried") * _log1p_exp(gap) - F.col("solved") * gap
+            at_users = materialize(
+                meet(users, problems)
+                .groupBy("userId")
+                .agg(F.max("u").alias("u"), (F.max("u") - F.sum("missed")).alias("g"), (1 + F.sum("w")).alias("h"), F.sum(loss).alias("loss"))
             )
-        )
-        slopes = {}
-        for name, sign in (("userId", -1), ("problemId", 1)):
-            sums = found.groupBy(name).agg(F.sum("missed").alias("missed"), F.sum("w").alias("w"))
-            slopes[name] = materialize(
-                sums.join(values[name], name).select(name, (F.col(name[0]) + sign * F.col("missed")).alias("g"), (1 + F.col("w")).alias("h"), F.col(name[0]).alias("at"))
+            placed = dealt(at_users.drop("loss"))
+            at_problems = materialize(
+                meet(placed, problems)
+                .groupBy("problemId")
+                .agg(F.sum("missed").alias("missed"), F.sum("w").alias("w"), F.sum(F.col("w") * F.col("g") / F.col("h")).alias("taken"))
+                .join(problems, "problemId")
+                .select("problemId", "p", (F.col("p") + F.col("missed")).alias("g"), (1 + F.col("w")).alias("h"), "taken")
             )
-        square = [_sums(part, F.col("g") * F.col("g"), F.col("at") * F.col("at")) for part in slopes.values()]
-        loss = _sums(found, F.col("loss"))[0] + sum(part[1] for part in square) / 2
-        length = math.sqrt(sum(part[0] for part in square))
-        if loss > before + 1e-9 * abs(before) and step > 1e-3:
-            step /= 2  # too far: try half the way
-            continue
-        for name, table in tables.items():
-            tables[name] = table.withColumn("value", F.col("value") + step * F.col("move")).withColumn("move", F.lit(0.0))
-        if length <= tolerance:
-            break
-        before, step = loss, 1.0
-        moves = _solve(found.select("userId", "problemId", "w"), slopes["userId"], slopes["problemId"], min(0.3, length))
-        for name, move in zip(("userId", "problemId"), moves):
-            tables[name] = materialize(tables[name].drop("move").join(move, name))
+            user_slope, user_square, total = _sums(at_users, F.col("g") * F.col("g"), F.col("u") * F.col("u"), F.col("loss"))
+            problem_slope, problem_square = _sums(at_problems, F.col("g") * F.col("g"), F.col("p") * F.col("p"))
+            total += (user_square + problem_square) / 2
+            length = math.sqrt(user_slope + problem_slope)
+            if total > before + 1e-9 * abs(before) and step > 1e-3:
+                step /= 2  # too far: try half the way
+                continue
+            for name, table in tables.items():
+                tables[name] = table.withColumn("value", F.col("value") + step * F.col("move")).withColumn("move", F.lit(0.0))
+            if length <= tolerance:
+                break
+            before, step = total, 1.0
+            moves = _solve(meet, placed, at_problems, min(0.3, length))
+            for name, move in zip(("userId", "problemId"), moves):
+                tables[name] = materialize(tables[name].drop("move").join(move, name))
+    finally:
+        for rows in kept:
+            rows.unpersist()
     return tables["userId"], tables["problemId"]
 
 

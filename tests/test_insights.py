@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import random
 import re
@@ -15,9 +17,13 @@ import pytest
 
 from scoreboard.operators import activity, compiler_messages, dropouts, ratings, recommending
 from scoreboard.plans import insights
+from scoreboard.session import materialize
 from scoreboard.sources.tables import ParquetTable
 from tests.helpers import LISTINGS_DDL, SUBMISSIONS_DDL, rows
 
+#: Columns and reason of each shuffle in a formatted plan.
+EXCHANGE = re.compile(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (.*)")
+
 
 @pytest.fixture(scope="module")
 def solved(spark):
@@ -49,6 +55,31 @@ def test_ratings_meet_the_minimum(spark, solved):
     assert ratings.skill_ratings(table.limit(0)).count() == 0
 
 
+def test_ratings_leave_the_results_in_place(spark, solved, monkeypatch):
+    table = spark.createDataFrame(solved[:60], "userId long, problemId long, tried long, solved long")
+    plans = io.StringIO()
+
+    def noted(rows):
+        with contextlib.redirect_stdout(plans):
+            rows.explain("formatted")
+        return materialize(rows)
+
+    def values():
+        return {(name, row[0]): row["value"] for part in ratings.rate(table, tolerance=5.0) for name in part.columns[:1] for row in part.collect()}
+
+    monkeypatch.setattr(ratings, "materialize", noted)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = values()
+        moved = [columns for columns, why in EXCHANGE.findall(plans.getvalue()) if "REPARTITION" not in why]
+        assert moved and not [columns for columns in moved if "userId" in columns and "problemId" in columns]
+        monkeypatch.setattr(ratings, "BROADCAST_ROWS", 0)
+        assert values() == pytest.approx(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 @pytest.mark.parametrize(("many", "task_rows"), [(0, 10**6), (4, 10**6), (500, 10**6), (4, 40), (500, 40)])
 def test_suggestions_whatever_counts_as_many_finished(spark, solved, many, task_rows):
     submissions = spark.createDataFrame([(1, u, p, None, p % 4, 1) for u, p, *_ in solved[:300]], SUBMISSIONS_DDL)
