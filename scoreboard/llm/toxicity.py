@@ -2,12 +2,13 @@
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 A window of a few words that the toxic dictionary compresses to fewer bytes than
-the other resembles toxic text. A document's score grows with the bytes saved
-for each of its windows; the thresholds are calibrated on labelled documents.
+the other resembles toxic text. A document's score grows with the share of such
+windows; the thresholds are calibrated on labelled documents.
 
 The dictionaries share their first part, trained on ordinary text, so that they
 price common words alike. They differ in their last part: words typical of toxic
-texts in one, as many bytes of ordinary text in the other.
+texts in one, as many bytes that match nothing in the other. Where a word takes
+many endings, as in most languages, its beginning stands for all of them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,15 @@ SAMPLE_ROWS, SAMPLE_CHARS = 8000, 50_000
 #: Bytes of the dictionaries' shared and differing parts.
 SHARED, TYPICAL = 16 << 10, 1 << 10
 LEVEL = 3
+#: Zero bytes behind the typical words, as zstandard finds no matches in a dictionary's last bytes.
+TAIL = 32
+#: Of windows, every match is looked for: a short word saves a byte or two only.
+THOROUGH = zstandard.ZstdCompressionParameters(
+    window_log=15, hash_log=15, chain_log=15, search_log=3, min_match=4, target_length=32, strategy=zstandard.STRATEGY_BTOPT,
+    write_content_size=False, write_checksum=False, write_dict_id=False,
+)
+#: Characters of the shortest and longest beginnings of words, and the likelihood ratio (G) that chance doesn't reach.
+SHORTEST, LONGEST, SURE = 3, 11, 30
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 
@@ -47,10 +57,8 @@ def windows(text: bytes) -> list[bytes]:
 
 def _compressor(dictionary: bytes):
     data = zstandard.ZstdCompressionDict(dictionary)
-    data.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(
-        level=LEVEL, dict_data=data, write_content_size=False, write_checksum=False, write_dict_id=False
-    ).compress
+    data.precompute_compress(compression_params=THOROUGH)
+    return zstandard.ZstdCompressor(dict_data=data, compression_params=THOROUGH).compress
 
 
 @dataclass(frozen=True)
@@ -73,13 +81,13 @@ class Model:
 
     def score(self, savings: np.ndarray) -> float:
         """0 for no saving, ``TOXIC`` at the threshold, towards 1 above it."""
-        found = mean_excess(savings, self.least)
+        found = share_saving(savings, self.least)
         return found / (found + self.threshold * (1 - TOXIC) / TOXIC) if found else 0.0
 
 
-def mean_excess(savings: np.ndarray, least: int) -> float:
-    """Bytes saved beyond ``least`` - 1, for each window."""
-    return float(np.maximum(savings - (least - 1), 0).mean()) if len(savings) else 0.0
+def share_saving(savings: np.ndarray, least: int) -> float:
+    """Share of the windows that save ``least`` bytes or more; short words count as much as long ones."""
+    return float((savings >= least).mean()) if len(savings) else 0.0
 
 
 def without_copies(texts: list[bytes]) -> list[bool]:
@@ -94,30 +102,67 @@ def without_copies(texts: list[bytes]) -> list[bool]:
     return first
 
 
+def beginnings(word: bytes) -> list[bytes]:
+    """What a word begins with, the shortest first, and the word itself."""
+    letters = word.decode("utf-8", "surrogateescape")
+    return [letters[:n].encode("utf-8", "surrogateescape") for n in range(SHORTEST, min(len(letters), LONGEST + 1))] + [word]
+
+
 def typical_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Words far more common in toxic texts, the surest first.
+    """Words, or beginnings of words, far more common in toxic texts, the surest first.
 
-    A word counts once for each different word before it and at most once for
-    each text, so that a phrase or a text repeated many times says little.
+    A word counts once for each different word before it and at most five times
+    for each text that holds it, of which there must be eight toxic ones, so that
+    a phrase or a text repeated many times says little. Of
+    beginnings of one word only the surest is returned, made as long as nearly
+    all its uses allow.
     """
-    counts, totals = [], []
+    beside, totals = [], []
     for texts in (toxic, ordinary):
-        pairs, texts_with = set(), Counter()
+        pairs, uses = set(), Counter()
         for text in texts:
             parts = text.split()
             pairs.update(zip([b"", *parts], parts))
-            texts_with.update(set(parts))
-        beside = Counter(word for _, word in pairs)
-        counts.append({word: min(n, texts_with[word]) for word, n in beside.items()})
+        for word, n in Counter(word for _, word in pairs).items():
+            for start in beginnings(word):
+                uses[start] += n
+        beside.append(uses)
         totals.append(len(pairs) + 1)
+    odds, share = totals[1] / totals[0], totals[0] / sum(totals)
+    likely = {w for w, n in beside[0].items() if n >= 8 and SHORTEST <= len(w) <= 40 and n * odds > 8 * (beside[1][w] + 0.5)}
+    counts = []
+    for texts, uses in zip((toxic, ordinary), beside):
+        texts_with, known = Counter(), {}
+        for text in texts:
+            found = set()
+            for word in set(text.split()):
+                if word not in known:
+                    known[word] = [start for start in beginnings(word) if start in likely]
+                found.update(known[word])
+            texts_with.update(found)
+        counts.append({word: min(uses[word], 5 * texts_with[word]) for word in likely})
+        if texts is toxic:
+            likely = {word for word in likely if texts_with[word] >= 8}
     sure = []
-    for word, n in counts[0].items():
-        other = counts[1].get(word, 0) + 0.5
-        ratio = (n + 0.5) / totals[0] * totals[1] / other
-        if n >= 3 and ratio > 8 and 3 <= len(word) <= 40:
-            sure.append((math.log(ratio) / math.sqrt(1 / (n + 0.5) + 1 / other), word))
+    for word in likely:
+        n, other = counts[0][word], counts[1][word]
+        ratio = n * math.log(n / (n + other) / share) + (other * math.log(other / (n + other) / (1 - share)) if other else 0)
+        if 2 * ratio >= SURE and n * odds > 8 * (other + 0.5):
+            sure.append((2 * ratio, word))
     sure.sort(reverse=True)
-    return [word for value, word in sure if value >= 0.8 * sure[0][0]]
+    longest: dict[bytes, bytes] = {}
+    for _, word in sure:
+        for start in beginnings(word):
+            if beside[0][word] >= 0.9 * beside[0][start] and len(word) > len(longest.get(start, start)):
+                longest[start] = word
+    chosen, covered, typical = set(), set(), []
+    for _, word in sure:
+        starts = beginnings(word)
+        if word not in covered and chosen.isdisjoint(starts):
+            chosen.add(word)
+            covered.update(starts)
+            typical.append(longest.get(word, word))
+    return typical
 
 
 def train(toxic: list[bytes], ordinary: list[bytes], toxic_weight: float = 1.0) -> Model:
@@ -138,12 +183,11 @@ def train(toxic: list[bytes], ordinary: list[bytes], toxic_weight: float = 1.0)
         shared = zstandard.train_dictionary(SHARED, samples[:: len(samples) // 40_000 + 1], level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: the text itself serves as the dictionary
         shared = b"".join(samples)[-SHARED:]
-    ending = b" "
+    ending = b" " + bytes(TAIL)
     for word in typical:
         if len(ending) + len(word) < TYPICAL:
             ending = b" " + word + ending
-    plain = b"".join(samples[:: len(samples) // 200 + 1])[: len(ending)].ljust(len(ending))
-    model = Model(shared + plain, shared + ending)
+    model = Model(shared + bytes(len(ending)), shared + ending)  # plain texts hold no zero bytes
     return calibrate(model, toxic, ordinary, toxic_weight)
 
 
@@ -154,7 +198,7 @@ def calibrate(model: Model, toxic: list[bytes], ordinary: list[bytes], toxic_wei
     weight = np.where(is_toxic, toxic_weight, 1.0)
     best = (-1.0, 1, math.inf)
     for least in range(1, 7):
-        found = np.array([mean_excess(s, least) for s in savings])
+        found = np.array([share_saving(s, least) for s in savings])
         order = np.argsort(-found, kind="stable")
         caught, taken = np.cumsum((weight * is_toxic)[order]), np.cumsum(weight[order])
         f1 = 2 * caught / (taken + toxic_weight * len(toxic))

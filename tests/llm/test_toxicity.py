@@ -46,6 +46,24 @@ def test_tells_held_out_texts_apart(spark, texts):
     assert toxicity.learn(rows.repartition(7), labels.where(~toxicity.held_out())) == model
 
 
+def test_rude_words_with_many_endings():
+    """Made-up texts in which no rude word keeps its ending: only its beginning tells."""
+    pick = random.Random(8)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    texts = []
+    for i in range(1200):
+        text = ["".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(pick.randint(40, 120))]
+        for _ in range(len(text) // 20 * (i % 5 == 0)):
+            text[pick.randrange(len(text))] = pick.choice(("zwock", "vyrx")) + "".join(pick.choices(syllables, k=3))
+        texts.append(" ".join(text).encode())
+    toxic, ordinary = texts[:900:5], [t for i, t in enumerate(texts[:900]) if i % 5]
+    assert sorted(toxicity.typical_words(toxic, ordinary)) == [b"vyrx", b"zwock"]
+    model = toxicity.train(toxic, ordinary)
+    found = [model.score(s) >= toxicity.TOXIC for s in model.savings(texts[900:])]
+    assert sum(found[::5]) >= 0.9 * len(found[::5])
+    assert sum(found) - sum(found[::5]) <= 0.03 * len(found)
+
+
 def test_nothing_to_learn_from(spark, texts):
     rows, labels = (spark.createDataFrame(r, s) for r, s in zip(texts, (COLUMNS, LABELS)))
     for model in (toxicity.learn(rows, labels.limit(0)), toxicity.learn(rows.limit(0), labels)):
