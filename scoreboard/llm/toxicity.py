@@ -14,6 +14,7 @@ many endings, as in most languages, its beginning stands for all of them.
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -61,6 +62,13 @@ def _compressor(dictionary: bytes):
     return zstandard.ZstdCompressor(dict_data=data, compression_params=THOROUGH).compress
 
 
+def _fours(raw: bytes) -> np.ndarray:
+    """A 16-bit hash of the four bytes from each place on."""
+    part = np.frombuffer(raw + bytes(3), np.uint8).astype(np.uint32)
+    fours = part[:-3] | part[1:-2] << 8 | part[2:-1] << 16 | part[3:] << 24
+    return (fours * np.uint32(0x9E3779B1)) >> 16
+
+
 @dataclass(frozen=True)
 class Model:
     """The two dictionaries, the saving from which a window counts, and the document threshold."""
@@ -76,8 +84,17 @@ class Model:
             yield from (np.zeros(0, np.int64) for _ in texts)
             return
         ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
+        same = len(os.path.commonprefix([self.ordinary, self.toxic]))
+        typical = np.zeros(1 << 16, bool)
+        typical[_fours(self.toxic[max(0, same - 3) :])] = True
         for text in texts:
-            yield np.array([len(ordinary(w)) - len(toxic(w)) for w in windows(text)], dtype=np.int64)
+            cut = windows(text)
+            size = np.fromiter(map(len, cut), np.int64, len(cut))
+            saved = np.zeros(len(cut), np.int64)
+            # A match has four bytes at least; without one in the differing part, both compress alike but for rare ties.
+            for i in np.flatnonzero(np.logical_or.reduceat(typical[_fours(b"".join(cut))], np.cumsum(size) - size)):
+                saved[i] = len(ordinary(cut[i])) - len(toxic(cut[i]))
+            yield saved
 
     def score(self, savings: np.ndarray) -> float:
         """0 for no saving, ``TOXIC`` at the threshold, towards 1 above it."""
