stream_score_changes: read a batch's attempts once to work out its scores

Symptom: each batch read its own attempts again and again, and joined them with themselves to find the groups they touch.
Evidence: over 0.07 GB in one batch, the query read 32.3 million rows for 4.0 million changes, shuffled 669 MB and took 934 task seconds a GB.
Fix: take the batch's attempts straight to the best-score aggregation, and look up stored attempts only if the batch changes them or they share a group with it; write the scores once instead of copying them.
Effect: at 1 GB of input CPU 1283 -> 667 s, shuffle 7.36 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.16 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 5786 -> 2915 s, shuffle 45.68 -> 18.87 GB, spill 0.00 -> 0.00 GB, read 22.84 -> 13.84 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 1209 -> 677 s, shuffle 6.55 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.04 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -148,7 +148,8 @@ class BatchLog:
         if paths:
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
         if not parts:
-            return self.spark.createDataFrame([], self.schema), False
+            # The filter tells the planner that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False)), False
         rows = parts[0]
         for extra in parts[1:]:
             rows = rows.unionByName(extra)

@@ -9,13 +9,15 @@ Unlike a running maximum, these best scores can fall. Two tables are kept:
 
 A batch touches the groups its attempts are in now and the ones they were in
 before. Only those groups are worked out anew, from all their attempts, and only
-their rows are appended. A restart repeats at most the last batch, which gives the
+their rows are appended. The batch's own attempts are read once for that; the stored
+ones are only looked up for attempts that the batch changes or that share a group
+with it. A restart repeats at most the last batch, which gives the
 same rows again. A new checkpoint reads all changes again into tables of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +44,7 @@ FROM (
 """
 
 KEYS = list(schemas.SCORE_KEYS)
+VALUES = ["resultScore", "submitId"]
 DELETED = "delete"
 
 #: A group's best score as of a batch; no attempt id once the group is empty.
@@ -55,9 +58,25 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("latest.*", "submitId").select(*schemas.SUBMISSION_CHANGES.fieldNames())
 
 
+def _stands() -> Column:
+    return ~F.col("kind").eqNullSafe(DELETED)
+
+
 def standing(latest: DataFrame) -> DataFrame:
     """Attempts that weren't deleted."""
-    return latest.where(~F.col("kind").eqNullSafe(DELETED))
+    return latest.where(_stands())
+
+
+def _newest(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """The attempts of ``fresh``, each with its change there or its one in ``known``, whichever is newer."""
+    names = schemas.SUBMISSION_CHANGES.fieldNames()
+    both = fresh.join(known.select("submitId", F.struct(*names).alias("known")), "submitId", "left")
+    newer = F.when(F.col("known.changeId") > F.col("changeId"), F.col("known")).otherwise(F.struct(*names))
+    return both.select(newer.alias("newest")).select("newest.*")
+
+
+def _within(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, [rows[key].eqNullSafe(groups[key]) for key in KEYS], "left_semi")
 
 
 def _latest_scores(rows: DataFrame) -> DataFrame:
@@ -85,17 +104,18 @@ class ScoreChangeTables:
     def _apply(self, fresh: DataFrame, batch_id: int, query: str) -> None:
         # Where the batch's attempts were is read before its own rows are added;
         # compaction waits for the scores, so a repeated batch finds it again.
-        known = self.attempts.rows_of(query)
-        before = known.join(fresh.select("submitId").distinct(), "submitId", "left_semi")
-        groups = materialize(before.select(*KEYS).unionByName(fresh.select(*KEYS)).distinct())
-        every = known.unionByName(fresh)
-        same_group = [every[key].eqNullSafe(groups[key]) for key in KEYS]
-        members = every.join(groups, same_group, "left_semi").select("submitId").distinct()
-        latest = latest_changes(every.join(members, "submitId", "left_semi"))
-        scores = best.raw_best_scores(standing(latest)).withColumnsRenamed({key: f"_{key}" for key in KEYS})
-        both = groups.join(scores, [groups[key].eqNullSafe(scores[f"_{key}"]) for key in KEYS], "left")
-        changed = materialize(both.select(F.lit(batch_id).cast("long").alias("batch"), *KEYS, "maxScore", "submitId"))
-        self.scores.append(changed, batch_id, query)
+        known, attempts = self.attempts.rows_of(query), fresh.select("submitId")
+        before = materialize(known.join(attempts, "submitId", "left_semi"))
+        groups = before.select(*KEYS).unionByName(fresh.select(*KEYS)).distinct()
+        near = _within(known, groups).select("submitId").distinct().join(attempts, "submitId", "left_anti")
+        others = standing(_within(latest_changes(known.join(near, "submitId", "left_semi")), groups))
+
+        # Attempts that are gone or have moved bring no score, but keep the row of a group that they leave empty.
+        counts = _stands() & F.col("submitId").isNotNull()
+        own = _newest(fresh, latest_changes(before)).select(*KEYS, *[F.when(counts, F.col(name)).alias(name) for name in VALUES])
+        left = before.select(*KEYS, *[F.lit(None).cast(before.schema[name].dataType).alias(name) for name in VALUES])
+        scores = best.raw_best_scores(own.unionByName(others.select(*KEYS, *VALUES)).unionByName(left))
+        self.scores.append(scores.withColumn("batch", F.lit(batch_id).cast("long")), batch_id, query)
         self.attempts.append(fresh, batch_id, query)
 
 

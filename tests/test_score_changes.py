@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from scoreboard import schemas
@@ -67,3 +68,22 @@ def test_a_repeated_batch_changes_nothing(spark, scratch):
         for _ in range(2):
             target.apply(part, batch)
             assert rows(target.read()) == expected(changes[: batch * 60 + 60])
+
+
+def test_a_first_batch_is_read_once_for_its_scores(spark, scratch, monkeypatch):
+    target = score_changes.ScoreChangeTables(spark, f"{scratch}/scores")
+    plans = []
+
+    def noted(write):
+        def writing(table, *rest):
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return write(table, *rest)
+
+        return writing
+
+    monkeypatch.setattr(score_changes, "materialize", noted(score_changes.materialize))
+    monkeypatch.setattr(target.scores, "append", noted(target.scores.append))
+    target.apply(spark.createDataFrame(made_up_changes(4), schemas.SUBMISSION_CHANGES), 0)
+    reads = [columns for plan in plans for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan) if "submitId" in columns]
+    assert len(reads) == 2  # the batch and, still empty, what was known of its attempts
+    assert rows(target.read()) == expected(made_up_changes(4))
